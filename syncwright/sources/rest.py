@@ -1,0 +1,141 @@
+"""REST catalog source: log in, read the root manifest, fetch catalogs.
+
+The requests table holds one row per (source API root, entity). Rows are
+spread over tasks; each task opens one HTTP session per API root, logs in
+once, and fetches the catalogs of its rows. Nothing passes through the
+driver. The transport is injectable (``transport_factory``), so the same
+code runs against recorded responses.
+
+Protocol: POST ``login`` and ``password`` to ``<root>/auth/login/``; the bearer
+token is ``token``, else ``access``. The manifest at ``<root>`` maps entity
+names to catalog URLs. Up to 3 retries with backoff factor 1 on 429, 500,
+502, 503 and 504; timeouts 10 s for login and manifest, 30 s for catalogs. A
+login failure raises; a manifest or catalog failure becomes a status row.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+RETRY_STATUSES = (429, 500, 502, 503, 504)
+FETCH_SCHEMA = "source string, entity string, url string, status string, http_status int, body string"
+
+
+@dataclass
+class FetchOptions:
+    login: str | None = None
+    password: str | None = None
+    retries: int = 3
+    backoff_factor: float = 1.0
+    login_timeout: float = 10.0
+    manifest_timeout: float = 10.0
+    catalog_timeout: float = 30.0
+    extra_headers: dict = field(default_factory=dict)
+
+
+class HttpTransport:
+    """Minimal HTTP transport on ``requests`` with retries and a bearer token."""
+
+    def __init__(self, options: FetchOptions):
+        import requests
+        from requests.adapters import HTTPAdapter
+        from urllib3.util.retry import Retry
+
+        self.session = requests.Session()
+        retry = Retry(total=options.retries, backoff_factor=options.backoff_factor, status_forcelist=RETRY_STATUSES,
+                      allowed_methods=None)
+        adapter = HTTPAdapter(max_retries=retry)
+        self.session.mount("http://", adapter)
+        self.session.mount("https://", adapter)
+        self.session.headers.update(options.extra_headers)
+
+    def post(self, url: str, payload: dict, timeout: float) -> tuple[int, str]:
+        r = self.session.post(url, json=payload, timeout=timeout)
+        return r.status_code, r.text
+
+    def get(self, url: str, timeout: float, token: str | None) -> tuple[int, str]:
+        headers = {"Authorization": f"Bearer {token}"} if token else {}
+        r = self.session.get(url, headers=headers, timeout=timeout)
+        return r.status_code, r.text
+
+
+class LoginError(RuntimeError):
+    pass
+
+
+def _login(transport, root: str, options: FetchOptions) -> str | None:
+    if options.login is None:
+        return None
+    status, text = transport.post(root.rstrip("/") + "/auth/login/", {"login": options.login, "password": options.password},
+                                  options.login_timeout)
+    if not 200 <= status < 300:
+        raise LoginError(f"login to {root} failed with HTTP {status}")
+    try:
+        data = json.loads(text)
+    except ValueError:
+        return None
+    return data.get("token") or data.get("access") if isinstance(data, dict) else None
+
+
+def fetch_partition(
+    batches: Iterator[pd.DataFrame], transport_factory: Callable[[FetchOptions], object], options: FetchOptions
+) -> Iterator[pd.DataFrame]:
+    sessions: dict[str, tuple[object, str | None, dict | None, str | None]] = {}
+    for pdf in batches:
+        out = []
+        for root, entity in zip(pdf["source"], pdf["entity"]):
+            if root not in sessions:
+                transport = transport_factory(options)
+                token = _login(transport, root, options)
+                manifest, err = None, None
+                try:
+                    status, text = transport.get(root, options.manifest_timeout, token)
+                    if 200 <= status < 300:
+                        parsed = json.loads(text)
+                        manifest = parsed if isinstance(parsed, dict) else None
+                        err = None if manifest is not None else "manifest_not_object"
+                    else:
+                        err = f"manifest_http_{status}"
+                except Exception as exc:  # the manifest failure becomes a status row
+                    err = f"manifest_error:{type(exc).__name__}"
+                sessions[root] = (transport, token, manifest, err)
+            transport, token, manifest, err = sessions[root]
+            if manifest is None:
+                out.append((root, entity, None, err, None, None))
+                continue
+            url = manifest.get(entity)
+            if url is None:
+                out.append((root, entity, None, "missing", None, None))
+                continue
+            try:
+                status, text = transport.get(url, options.catalog_timeout, token)
+                out.append((root, entity, url, "ok" if 200 <= status < 300 else "failed", status, text))
+            except Exception as exc:  # a failed fetch gives no records
+                out.append((root, entity, url, f"error:{type(exc).__name__}", None, None))
+        yield pd.DataFrame(out, columns=["source", "entity", "url", "status", "http_status", "body"]).astype(
+            {"http_status": "Int32"}
+        )
+
+
+def fetch_catalogs(
+    requests_df: DataFrame,
+    options: FetchOptions | None = None,
+    transport_factory: Callable[[FetchOptions], object] = HttpTransport,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Fetch the catalog of every (source, entity) request row on executors.
+
+    Rows are hash-partitioned by source so each API root logs in once per task.
+    Returns (source, entity, url, status, http_status, body); feed the bodies to
+    ``catalogs.ingest``. Materialise the result before reusing it, or each
+    action fetches again.
+    """
+    opts = options or FetchOptions()
+    n = partitions or max(1, requests_df.sparkSession.sparkContext.defaultParallelism)
+    spread = requests_df.select("source", "entity").repartition(n, "source")
+    return spread.mapInPandas(lambda it: fetch_partition(it, transport_factory, opts), FETCH_SCHEMA)
