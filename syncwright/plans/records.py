@@ -20,6 +20,7 @@ from syncwright.operators import records as R
 from syncwright.operators import sites as S
 from syncwright.operators.lookups import checked_broadcast, lookup_table, resolve_name
 from syncwright.plans import sync as P
+from syncwright.session import cut_lineage
 from syncwright.sources.tables import read_feed, read_table
 
 
@@ -33,10 +34,12 @@ def projected(spark, tables_dir, entity) -> DataFrame:
 
 
 def conformed(spark, tables_dir, entity) -> DataFrame:
+    """Projected records cut to their widths. Client records holding a nested
+    value are left out, since their bit conversion is undefined."""
     p = parsed(spark, tables_dir, entity)
-    fields = list(schemas.ENTITY_FIELDS[entity])
-    flat = R.project(p.where(~R.nested_field(fields)), entity)
-    return R.conform(flat, entity)
+    if entity == "clients":
+        p = p.where(~R.nested_field(list(schemas.ENTITY_FIELDS[entity])))
+    return R.conform(R.project(p, entity), entity)
 
 
 # ------------------------------------------------------------- projections
@@ -133,7 +136,8 @@ def alone_effects(spark, tables_dir, entity):
     Returns (touches, kept touches, folded keys, numbered new sites, overflow touches).
     """
     sites = read_table(spark, tables_dir, "site_master")
-    touches = _alone_site_touches(spark, tables_dir, entity)
+    # Parsed once; the fold, the numbering and the overflow check all reuse it.
+    touches = cut_lineage(_alone_site_touches(spark, tables_dir, entity))
     kept = touches.where(F.col("reason").isNull())
     folded, new = S.site_effects(kept, sites, ["snapshot_id"])
     over = S.overflowing(new)
@@ -163,6 +167,11 @@ def flag_atm_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_flags(spark, tables_dir, with_overflow: bool = True) -> DataFrame:
+    """(entity, snapshot_id, ord, reject_reason) over the three feeds."""
+    return _all_flags(spark, tables_dir, with_overflow)
+
+
+def _all_flags(spark, tables_dir, with_overflow: bool) -> DataFrame:
     """(entity, snapshot_id, ord, reject_reason) over the three feeds."""
     c = flag_client_rejects(spark, tables_dir).withColumn("entity", F.lit("clients"))
     if with_overflow:
