@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate data.
+
+    The folder the session names for checkpoints, else one inside the SQL
+    warehouse, which a cluster shares as well. Never a machine-local folder.
+    """
+    named = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return named or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
 def work_dir(spark: SparkSession, out_dir: str | None = None) -> str:
     """Folder where a job writes its tables: ``out_dir``, else a folder beside
-    the session's checkpoints. Raises when neither is known, rather than
-    writing to a machine-local temporary folder."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    d = checkpoint_dir(spark)
-    if not d:
-        raise ValueError(
-            "no output folder: pass out_dir or set spark.checkpoint.dir to a shared folder"
-        )
-    return d.rstrip("/") + "/syncwright-tables"
+    the session's checkpoints."""
+    return (out_dir or checkpoint_dir(spark) + "/syncwright-tables").rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path for one run's own files in the shared folder; nothing exists there yet."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and start a new lineage.
+    """Write ``df`` as a table in the shared folder and read it back.
 
     Used between rounds of iterative plans, so that a lost executor recomputes
-    from the checkpoint, not from the first round.
+    from the table, not from the first round. The table is compressed and has
+    its true size, which later joins are planned by; a checkpoint keeps the size
+    estimated from all rounds before it. The folder can be emptied when the job
+    that used it is over.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running iterative plans")
-    return df.checkpoint(eager=True)
+    path = new_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
