@@ -27,27 +27,33 @@ from pyspark.sql import functions as F
 from syncwright.llm.texts import mixed
 
 #: Text handled at once in a task, text per group of pieces, and pieces kept before they are sent.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 GROUP_BYTES = 4 << 20
-HELD_BYTES = 48 << 20
+HELD_BYTES = 24 << 20
+LEVEL = 6
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_KEPT = [np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
 SPACE = 10
 PIECES = np.dtype([("doc", "<i8"), ("key", "<u2"), ("start", "<i4"), ("bytes", "<i4")])
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of ``BASE`` and of its inverse, kept from call to call."""
+    if len(_KEPT[0]) < n:
+        for i, base in enumerate((BASE, UNBASE)):
+            p = np.full(max(n, 1 << 16), base)
+            p[0] = 1
+            _KEPT[i] = np.multiply.accumulate(p)
+    return _KEPT[0][:n], _KEPT[1]
+
+
 def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit fingerprints of the slices start:end of a byte array."""
-    n = len(data)
-    powers = np.full(n, BASE)
-    powers[:1] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(n + 1, np.uint64)
+    powers, back = _powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers, out=sums[1:])
-    back = np.full(n, UNBASE)
-    back[:1] = 1
-    np.multiply.accumulate(back, out=back)
     return mixed((sums[end] - sums[start]) * back[start])
 
 
@@ -88,8 +94,8 @@ def pieces_of(texts: list[tuple], window: int, bounds: Callable, anchors: Callab
     if len(start) < window:
         return
     of_byte = np.cumsum([0, *(len(t) for _, _, t in texts)])
-    doc = np.searchsorted(of_byte, start, "right") - 1
-    first_token = np.searchsorted(start, of_byte[:-1])
+    of_token = np.searchsorted(start, of_byte)
+    doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(of_token))
     anchor = window_anchors(anchors(data, start, end), window, *reach)
     n = len(anchor)
     inside = doc[:n] == doc[window - 1 : window - 1 + n]
@@ -103,7 +109,7 @@ def pieces_of(texts: list[tuple], window: int, bounds: Callable, anchors: Callab
     made = np.zeros(len(begins), PIECES)
     made["doc"] = np.array([i for i, _, _ in texts], np.int64)[doc[begins]]
     made["key"] = np.array([k for _, k, _ in texts], np.uint16)[doc[begins]]
-    made["start"] = begins - first_token[doc[begins]]
+    made["start"] = begins - of_token[doc[begins]]
     last = ends + window - 1
     stop = end[last] + (1 if bounds is word_bounds else 0)
     made["bytes"] = stop - start[begins]
@@ -116,7 +122,7 @@ def _packed(parts: list[tuple]) -> bytes:
     """Field by field and compressed, as small as the shuffle can have it."""
     made, text = np.concatenate([p for p, _ in parts]), np.concatenate([t for _, t in parts])
     raw = b"".join([np.int64(len(made)).tobytes(), *(np.frombuffer(made[f].tobytes(), np.uint8).reshape(len(made), -1).T.tobytes() for f in PIECES.names), text.tobytes()])
-    return np.int64(len(raw)).tobytes() + pa.compress(raw, codec="zstd", asbytes=True)
+    return np.int64(len(raw)).tobytes() + pa.Codec("zstd", LEVEL).compress(raw, asbytes=True)
 
 
 def _unpacked(blob: bytes) -> tuple:
@@ -133,25 +139,30 @@ def repeated(blobs: list[bytes], window: int, bounds: Callable) -> pd.DataFrame:
     """Spans of tokens inside windows that a smaller id holds too, of one group of pieces."""
     parts = [_unpacked(b) for b in blobs]
     made, data = np.concatenate([p for p, _ in parts]), np.concatenate([t for _, t in parts])
-    start, end = bounds(data)
-    piece_end = np.cumsum(made["bytes"].astype(np.int64))
-    piece = np.searchsorted(piece_end, start, "right")
-    n = len(start) - window + 1
-    at = np.flatnonzero(piece[:n] == piece[window - 1 :])
-    h = hashes(data, start[at], end[at + window - 1])
+    edge = np.concatenate([[0], np.cumsum(made["bytes"].astype(np.int64))])
+    found, tokens, a = [], [], 0
+    while a < len(made):  # a part at a time, since fingerprints take many times the text
+        b = max(a + 1, int(np.searchsorted(edge, edge[a] + CHUNK_BYTES)) - 1)
+        part = data[edge[a] : edge[b]]
+        start, end = bounds(part)
+        first = np.searchsorted(start, edge[a : b + 1] - edge[a])
+        tokens.append(np.diff(first))
+        at = _ranges(first[:-1], tokens[-1] - window + 1)
+        found.append(hashes(part, start[at], end[at + window - 1]))
+        a = b
+    h, windows = np.concatenate(found), np.concatenate(tokens) - window + 1
+    piece = np.repeat(np.arange(len(made), dtype=np.int32), windows)
     order = np.argsort(h)
-    doc = made["doc"][piece[at]]
+    doc = made["doc"][piece[order]]
     edges = np.flatnonzero(np.diff(h[order], prepend=~h[order[:1]]))
-    first = np.minimum.reduceat(doc[order], edges)
-    again = np.zeros(len(at), bool)
-    again[order] = doc[order] > np.repeat(first, np.diff(np.append(edges, len(order))))
-    at = at[again]
+    first = np.minimum.reduceat(doc, edges)
+    at = np.sort(order[doc > np.repeat(first, np.diff(np.append(edges, len(order))))])
     new = np.ones(len(at), bool)
     new[1:] = (np.diff(at) != 1) | (piece[at[1:]] != piece[at[:-1]])
     begins = np.flatnonzero(new)
     ends = np.append(begins[1:], len(at))[: len(begins)] - 1
     p = piece[at[begins]]
-    token = made["start"][p] + at[begins] - np.searchsorted(piece, p)
+    token = made["start"][p] + at[begins] - (np.cumsum(windows) - windows)[p]
     length = at[ends] - at[begins] + window
     return pd.DataFrame({"doc_id": made["doc"][p], "key": made["key"][p].astype(np.int32), "span": token.astype(np.int64) << 32 | length})
 
@@ -164,8 +175,8 @@ def repeated_spans(docs: DataFrame, window: int, normalise: Callable, bounds: Ca
     with each other, and rows without an id with none.
     """
     key = F.pmod(F.crc32(docs["text"].cast("binary")), F.lit(65536)).cast("int")
-    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].cast("long").alias("doc_id"), key.alias("key"), docs["text"])
-    texts = keyed.where("doc_id IS NOT NULL AND text <> ''").select("doc_id", "key", F.col("text").cast("binary").alias("text"))
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].cast("long").alias("doc_id"), key.alias("key"))
+    texts = keyed.where("doc_id IS NOT NULL AND row.text <> ''").select("doc_id", "key", F.col("row.text").cast("binary").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(total / GROUP_BYTES))
 
@@ -207,7 +218,7 @@ def repeated_spans(docs: DataFrame, window: int, normalise: Callable, bounds: Ca
     )
     spans = spans.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).agg(F.collect_list("span").alias("spans"))
     joined = keyed.join(spans, (keyed["doc_id"] == spans["_id"]) & (keyed["key"] == spans["_key"]), "left")
-    return joined.select("row", "text", "spans")
+    return joined.select("row", "row.text", "spans")
 
 
 def covered(n: int, spans: list[int] | None) -> np.ndarray:
