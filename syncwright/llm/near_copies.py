@@ -9,8 +9,8 @@ therefore keyed by the content of one group: documents on a page are candidates,
 rule most of them out, and what is left is compared shingle by shingle.
 
 Documents with the same shingles are one entry. On each page all entries are first compared
-with the smallest one, which joins most groups of copies; only pages that still hold more
-than one component are looked at further.
+with the smallest one and then with a few more, which joins most groups of copies; only
+what then stands on one page in different components is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from syncwright.session import cut_lineage
 WORDS = 4
 PERCENT = 85
 COORDINATES = 32
+LEADERS = 32
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
@@ -153,21 +154,24 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     near = members.where("entry <> first").select(F.col("first").alias("a"), F.col("entry").alias("b")).distinct()
     links = cut_lineage(_verified(near, entries, words, percent))
-    groups = connected_components(links)
-    placed = members.join(groups, members["entry"] == groups["node"], "left").select(
-        "page", "entry", "first", F.coalesce("component", "entry").alias("component")
-    )
-    placed = cut_lineage(placed)
-    # A page of two has been settled. The first entry has met all others.
-    split = placed.groupBy("page").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-    open_ = placed.where("entry <> first").join(cut_lineage(split.where("low < high AND n > 2").select("page")), "page")
-    left, right = open_.select("page", F.col("entry").alias("a"), F.col("component").alias("ca")), open_.select(
-        "page", F.col("entry").alias("b"), F.col("component").alias("cb")
-    )
-    rest = left.join(right, "page").where("ca < cb").select("a", "b").distinct()
-    more = cut_lineage(_verified(rest, entries, words, percent))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    groups = cut_lineage(connected_components(links))
+    # Then with a few more of the page, spread by hash, and at last with all that are still apart.
+    for leaders in (LEADERS, None):
+        placed = members.join(groups, members["entry"] == groups["node"], "left")
+        placed = cut_lineage(placed.select("page", "entry", F.coalesce("component", "entry").alias("component")))
+        split = placed.groupBy("page").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+        # A page of two has been settled by the first comparison.
+        open_ = cut_lineage(placed.join(cut_lineage(split.where("low < high AND n > 2").select("page")), "page"))
+        met = open_
+        if leaders:
+            met = open_.groupBy("page", F.pmod(F.xxhash64("entry"), F.lit(leaders))).agg(F.min(F.struct("entry", "component")).alias("m")).select("page", "m.*")
+        met = cut_lineage(met.select("page", F.col("entry").alias("b"), F.col("component").alias("other")))
+        apart = F.col("component") != F.col("other") if leaders else F.col("component") < F.col("other")
+        pairs = open_.join(met, "page").where(apart).select(F.least("entry", "b").alias("a"), F.greatest("entry", "b").alias("b")).distinct()
+        more = cut_lineage(_verified(pairs, entries, words, percent))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = cut_lineage(connected_components(links))
     # The smallest doc_id of each component, by way of the smallest of each entry.
     of_entry = holders.join(groups.withColumnRenamed("node", "entry"), "entry", "left").select(
         "entry", "doc_id", F.coalesce("component", "entry").alias("component")
