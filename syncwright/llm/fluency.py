@@ -73,6 +73,12 @@ def contexts(t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([t[2 + k : len(t) - 2 + k] for k in AROUND], axis=1), t[2 : len(t) - 2]
 
 
+def _subtract(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Subtract each row of values from a row of the table; rows may repeat."""
+    places = (rows[:, None] * table.shape[1] + np.arange(table.shape[1])).ravel()
+    table -= np.bincount(places, values.ravel(), table.size).reshape(table.shape).astype(np.float32)
+
+
 def train(m: dict, context: np.ndarray, target: np.ndarray, rate: float = RATE) -> None:
     """One step of gradient descent."""
     upper, lower = np.divmod(target, HALF)
@@ -86,9 +92,9 @@ def train(m: dict, context: np.ndarray, target: np.ndarray, rate: float = RATE)
     m["lower"] -= step * (hidden.T @ q)
     m["upper0"] -= step * p.sum(axis=0)
     # A row is touched by few words of a batch, so it may move further than the shared layers.
-    np.add.at(m["lower0"], upper, -step * HALF / 4 * q)
+    _subtract(m["lower0"], upper, step * HALF / 4 * q)
     for k in range(len(AROUND)):
-        np.add.at(m["words"][k], context[:, k], -step * HALF / 4 * back)
+        _subtract(m["words"][k], context[:, k], step * HALF / 4 * back)
 
 
 def _average(frame: pd.DataFrame) -> pd.DataFrame:
