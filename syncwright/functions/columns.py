@@ -13,9 +13,9 @@ INT32_MAX = 2147483647
 INT32_MIN = -2147483648
 
 # Optional sign followed by ASCII digits, after surrounding spaces are removed.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Canonical UUID text: 8-4-4-4-12 hex digits, any case, optionally in braces.
-_UUID = r"^(\{[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\}|[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12})$"
+_UUID = r"^(\{[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\}|[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12})\z"
 
 # Masking of log text: a single-quoted key, any white space, then a non-empty
 # single-quoted value. The replacement keeps the key and one space.

@@ -20,7 +20,7 @@ from syncwright.operators import records as R
 from syncwright.operators import sites as S
 from syncwright.operators.lookups import checked_broadcast, lookup_table, resolve_name
 from syncwright.plans import sync as P
-from syncwright.session import cut_lineage
+from syncwright.session import checkpointed
 from syncwright.sources.tables import read_feed, read_table
 
 
@@ -137,7 +137,7 @@ def alone_effects(spark, tables_dir, entity):
     """
     sites = read_table(spark, tables_dir, "site_master")
     # Parsed once; the fold, the numbering and the overflow check all reuse it.
-    touches = cut_lineage(_alone_site_touches(spark, tables_dir, entity))
+    touches = checkpointed(_alone_site_touches(spark, tables_dir, entity))
     kept = touches.where(F.col("reason").isNull())
     folded, new = S.site_effects(kept, sites, ["snapshot_id"])
     over = S.overflowing(new)

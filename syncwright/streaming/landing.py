@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,9 @@ def read_landed(spark: SparkSession, landing_dir: str, entity: str) -> DataFrame
     path = f"{landing_dir.rstrip('/')}/entity={entity}"
     try:
         return spark.read.schema(schemas.FEED_SCHEMA).parquet(path)
-    except Exception:
+    except AnalysisException as error:  # nothing of this entity has landed yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schemas.FEED_SCHEMA)
 
 

@@ -70,3 +70,8 @@ def test_catalog_classes(spark):
     assert [(e.element, e.is_object) for e in elems] == [
         ('{"a":1}', True), ("null", False), ('"s"', False), ("5", False), ("[1]", False)
     ]
+
+
+def test_text_before_a_line_break_is_not_a_number(spark):
+    rows = spark.createDataFrame([("12",), ("12\n",), (" 12 ",)], "v string").select(lenient_int("v").alias("n")).collect()
+    assert [r.n for r in rows] == [12, None, 12]
