@@ -17,6 +17,13 @@ _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Canonical UUID text: 8-4-4-4-12 hex digits, any case, optionally in braces.
 _UUID = r"^(\{[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\}|[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12})\z"
 
+# Numbers a JSON parser may spell anew: decimals, exponents, minus zero.
+_RESPELLED = r"(^|[:\[,\s])(-0|-?[0-9]+[.eE])"
+# The JSON text up to the next number outside of strings, and the number. Nothing in it
+# backtracks, so texts of any length need no stack.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_MARK = "\ue000"  # a character for private use
+
 # Masking of log text: a single-quoted key, any white space, then a non-empty
 # single-quoted value. The replacement keeps the key and one space.
 SENSITIVE_KEYS = ("tax_identification", "client_code")
@@ -48,9 +55,10 @@ def lenient_int(c: Column | str) -> Column:
 def match_key(c: Column | str) -> Column:
     """Key under which codes and names compare: trailing spaces removed, lower case.
 
-    Leading spaces and accents still count. NULL stays NULL.
+    Leading spaces and accents still count. NULL stays NULL. Every character maps to one
+    character, whatever stands around it; the two that ``lower`` treats otherwise go first.
     """
-    return F.lower(F.rtrim(_col(c)))
+    return F.lower(F.translate(F.rtrim(_col(c)), "İΣ", "iσ"))
 
 
 def cut(c: Column | str, width: int) -> Column:
@@ -62,6 +70,18 @@ def is_uuid(c: Column | str) -> Column:
     return _col(c).rlike(_UUID)
 
 
+def mark_numbers(json: Column | str) -> Column:
+    """Turn the numbers of a JSON text into marked strings, so that parsing it to strings
+    keeps them as written (``1.10``, ``1E5``); ``unmark_numbers`` takes the marks off."""
+    c = _col(json)
+    marked = F.regexp_replace(c, F.lit(_NEXT_NUMBER), F.lit(f'$1"{_MARK}$2"'))
+    return F.when(c.rlike(_RESPELLED), marked).otherwise(c)
+
+
+def unmark_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, F.lit(f'"?{_MARK}([0-9.eE+-]+)"?'), F.lit("$1"))
+
+
 def json_kind(variant_field: Column) -> Column:
     """Kind of a parsed JSON value: object, array, null, string, number, boolean.
 

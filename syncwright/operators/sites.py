@@ -28,6 +28,7 @@ from syncwright import schemas
 from syncwright.functions.columns import INT32_MAX, lenient_int, match_key
 from syncwright.operators.lookups import resolve_name
 from syncwright.operators.ranking import bucketed_row_number
+from syncwright.session import checkpointed
 
 RANK_BUCKET = 4096
 
@@ -104,25 +105,6 @@ def site_keys(sites: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- touches
 
 
-TOUCH_COLUMNS = [
-    "entity",
-    "seq",
-    "snapshot_id",
-    "ord",
-    "batch_no",
-    "reason",
-    "record",
-    "code",
-    "match_key",
-    "owner",
-    "local_code",
-    "name",
-    "address",
-    "sucursal_id",
-    "ciudad_id",
-]
-
-
 def point_touches(points: DataFrame, branches: DataFrame, cities: DataFrame) -> DataFrame:
     """Prepared point records as site touches, with branch and city resolved.
 
@@ -289,6 +271,44 @@ def overflowing(new: DataFrame) -> DataFrame:
     return new.where(F.col("number") > INT32_MAX)
 
 
+def failing_inserts(touches: DataFrame, over: DataFrame, scope: list[str]) -> DataFrame:
+    """Touches that fail since their owner has no number left for the new sites ``over``.
+
+    Of a key these are its touches up to the first that names another owner: that one
+    inserts the site instead, if its owner has a number.
+    """
+    full = over.where(F.col("match_key").isNotNull()).select(*scope, "match_key", F.col("owner").alias("_full"))
+    tried = touches.join(full, [*scope, "match_key"])
+    other = F.when(~F.col("owner").eqNullSafe(F.col("_full")), _pos())
+    turn = tried.groupBy(*scope, "match_key").agg(F.min(other).alias("_turn"))
+    keyed = tried.join(turn, [*scope, "match_key"]).where(F.col("_turn").isNull() | (_pos() < F.col("_turn")))
+    rows = over.where(F.col("match_key").isNull()).select("entity", "snapshot_id", F.col("first_ord").alias("ord"))
+    unkeyed = touches.join(rows, ["entity", "snapshot_id", "ord"], "left_semi")
+    return keyed.select(*touches.columns).unionByName(unkeyed)
+
+
+def settled_effects(touches: DataFrame, sites: DataFrame, scope: list[str]):
+    """``site_effects`` where a record whose owner has no number left fails alone.
+
+    Returns (kept touches, folded keys, numbered new sites, failed touches, new sites
+    they would have made). A later record of a failed key may name another owner and use
+    up that one's numbers, so this repeats until nothing overflows; each time every
+    overflowing key moves on to its next owner or fails for good.
+    """
+    failed, refused = touches.where(F.lit(False)), None
+    while True:
+        folded, new = site_effects(touches, sites, scope)
+        new = checkpointed(new)
+        over = overflowing(new)
+        refused = over if refused is None else refused.unionByName(over)
+        if over.isEmpty():
+            return touches, folded, new, failed, refused
+        failing = checkpointed(failing_inserts(touches, over, scope))
+        record = ["entity", "snapshot_id", "ord"]
+        touches = checkpointed(touches.join(failing.select(record), record, "left_anti"))
+        failed = failed.unionByName(failing)
+
+
 # ------------------------------------------------------------- table output
 
 

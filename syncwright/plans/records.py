@@ -133,21 +133,14 @@ def _alone_site_touches(spark, tables_dir, entity) -> DataFrame:
 def alone_effects(spark, tables_dir, entity):
     """Each snapshot applied alone to the site table, failing records skipped.
 
-    Returns (touches, kept touches, folded keys, numbered new sites, overflow touches).
+    Returns (touches, kept touches, folded keys, numbered new sites with those beyond the
+    number range, overflow touches).
     """
     sites = read_table(spark, tables_dir, "site_master")
     # Parsed once; the fold, the numbering and the overflow check all reuse it.
     touches = checkpointed(_alone_site_touches(spark, tables_dir, entity))
-    kept = touches.where(F.col("reason").isNull())
-    folded, new = S.site_effects(kept, sites, ["snapshot_id"])
-    over = S.overflowing(new)
-    over_keyed = kept.join(
-        over.where(F.col("match_key").isNotNull()).select("snapshot_id", "match_key"), ["snapshot_id", "match_key"], "left_semi"
-    )
-    over_null = kept.join(
-        over.where(F.col("match_key").isNull()).select("snapshot_id", F.col("first_ord").alias("ord")), ["snapshot_id", "ord"], "left_semi"
-    )
-    return touches, kept, folded, new, over_keyed.unionByName(over_null)
+    kept, folded, new, failed, refused = S.settled_effects(touches.where(F.col("reason").isNull()), sites, ["snapshot_id"])
+    return touches, kept, folded, new.unionByName(refused), failed
 
 
 def _site_flags(spark, tables_dir, entity) -> DataFrame:
@@ -316,7 +309,7 @@ def client_match_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     linked = n.where(F.col("code_int").isNotNull() | F.col("doc_int").isNotNull())
     edges = CL.record_edges(linked)
     nodes = edges.select("scope_id", F.col("a").alias("node")).unionByName(edges.select("scope_id", F.col("b").alias("node"))).distinct()
-    labels = CL.connected_components(edges.unionByName(CL.client_edges(clients, nodes)))
+    labels = CL.scoped_components(edges.unionByName(CL.client_edges(clients, nodes)))
     rec_node = F.coalesce((F.col("code_int").cast("long") * 2), (F.col("doc_int").cast("long") * 2 + 1))
     rec = n.withColumn("node", rec_node).join(labels, ["scope_id", "node"], "left").withColumn(
         "label", F.coalesce(F.col("label").cast("string"), F.concat(F.lit("r"), F.col("ord").cast("string")))

@@ -12,6 +12,7 @@ micro-batch split, and never applies a snapshot twice.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,19 @@ from pyspark.sql import functions as F
 from syncwright import schemas
 from syncwright.functions.columns import mask_sensitive
 from syncwright.operators import records as R
-from syncwright.plans import sync as P
+from syncwright.plans.jobs import apply_feeds, committed_tables
 from syncwright.session import work_dir
 from syncwright.sinks.versioned import read_current, write_version
-from syncwright.sources.tables import read_table
 from syncwright.streaming import landing as L
 
 
+def stream_dir(spark: SparkSession, source_dir: str, out_dir: str | None) -> str:
+    """Where a stream keeps its state and results: ``out_dir``, else a folder of its own for
+    each source folder, so that streams over two sources never share state."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return work_dir(spark, out_dir) if out_dir else f"{work_dir(spark)}/streams/{source}"
+
+
 def sync_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -42,47 +49,36 @@ def sync_stream(
     it triggers every ``interval_seconds``. Restarting with the same
     ``out_dir`` resumes from the checkpoint. Returns the latest site table.
     """
-    root = work_dir(spark, out_dir)
+    root = stream_dir(spark, feed_dir or tables_dir, out_dir)
     checkpoint = checkpoint or f"{root}/stream-checkpoint/sync"
     landing_dir = f"{root}/landing"
     run_date = run_date or dt.date.today()
-    client_master = read_table(spark, tables_dir, "client_master")
-    site_master = read_table(spark, tables_dir, "site_master")
-    branch_dim = read_table(spark, tables_dir, "branch_dim")
-    city_dim = read_table(spark, tables_dir, "city_dim")
 
     def after_batch(batch_id: int) -> None:
-        feeds = L.landed_feeds(spark, landing_dir)
-        result = P.sync_cycle(feeds, client_master, site_master, branch_dim, city_dim, run_date, "abort")
-        tag = f"b{batch_id:012d}"
-        write_version(result.clients.select(*schemas.CLIENT_COLUMNS), f"{root}/clients", tag)
-        write_version(result.sites.select(*schemas.SITE_COLUMNS), f"{root}/sites", tag)
-        write_version(result.report, f"{root}/load_report", tag)
-        applied = None
-        for e, f in feeds.items():
-            a = f.groupBy("snapshot_id").agg(F.countDistinct("ord").alias("records")).withColumn("entity", F.lit(e))
-            applied = a if applied is None else applied.unionByName(a)
-        write_version(applied.withColumn("batch_id", F.lit(batch_id)), f"{root}/applied_snapshots", tag)
+        # One manifest names both new tables, so readers switch to them together.
+        apply_feeds(
+            spark, tables_dir, lambda e: L.read_landed(spark, landing_dir, e), root, list(schemas.ENTITIES), run_date, "abort"
+        )
 
     q = L.start_landing(L.feeds_stream(spark, feed_dir or tables_dir), landing_dir, checkpoint, after_batch, interval_seconds, once)
     if not once:
         return q
     q.awaitTermination()
-    return read_current(spark, f"{root}/sites", schemas.SITE_SCHEMA).select(*schemas.SITE_REPORT_COLUMNS)
+    sites = committed_tables(spark, root)["sites"]
+    return spark.read.schema(schemas.SITE_SCHEMA).parquet(sites).select(*schemas.SITE_REPORT_COLUMNS)
 
 
 def mask_log_stream(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None, once: bool = True
 ) -> DataFrame:
     """Mask log lines as they arrive and append them to a Parquet sink (exactly once)."""
-    root = work_dir(spark, out_dir)
+    root = stream_dir(spark, tables_dir, out_dir)
     sink = f"{root}/masked_log"
     checkpoint = checkpoint or f"{root}/stream-checkpoint/masked_log"
     stream = (
         spark.readStream.schema(schemas.SYNC_LOG_SCHEMA)
-        .option("pathGlobFilter", "sync_log*")
         .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
+        .parquet(f"{tables_dir.rstrip('/')}/sync_log*")
         .select("log_id", "logged_at", "level", "logger", mask_sensitive("message").alias("message"))
     )
     writer = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
@@ -132,7 +128,7 @@ def reject_counts(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def _monitor(spark, tables_dir, out_dir, name, compute, once, interval_seconds):
-    root = work_dir(spark, out_dir)
+    root = stream_dir(spark, tables_dir, out_dir)
     landing_dir = f"{root}/landing-{name}"
     checkpoint = f"{root}/stream-checkpoint/{name}"
 

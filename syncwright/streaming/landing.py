@@ -24,13 +24,12 @@ LANDED_COLUMNS = ["entity", "snapshot_id", "ord", "taken_at", "landed_at", "sour
 
 
 def feed_stream(spark: SparkSession, feed_dir: str, entity: str, table: str | None = None, max_files: int = 1) -> DataFrame:
-    """Stream the landed rows of one feed from a folder of Parquet files."""
+    """Stream the landed rows of one feed: Parquet files, or folders of them, named after it."""
     name = table or FEED_TABLES[entity]
     return (
         spark.readStream.schema(schemas.FEED_SCHEMA)
-        .option("pathGlobFilter", f"{name}*")
         .option("maxFilesPerTrigger", max_files)
-        .parquet(feed_dir)
+        .parquet(f"{feed_dir.rstrip('/')}/{name}*")
         .withColumn("entity", F.lit(entity))
         .select(*LANDED_COLUMNS)
     )
