@@ -8,14 +8,6 @@ from pyspark.sql import functions as F
 from syncwright.session import cut_lineage
 
 
-def _follow(labels: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Replace ``column`` by its parent where it has one."""
-    p = parents.select(F.col("node").alias("_from"), F.col("parent").alias("_to"))
-    return labels.join(p, labels[column] == p["_from"], "left").withColumn(
-        column, F.coalesce("_to", column)
-    ).drop("_from", "_to")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (a, b) with the smallest node it is linked to.
 
@@ -23,36 +15,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component of its own. Returns (node, component), one row per node; edges
     with a NULL end are ignored.
 
-    Every node points to its smallest neighbour. The pointers form trees whose
-    roots are pairs pointing at each other, so each tree holds at least two
-    nodes, and contracting the trees at least halves the nodes that still have
-    edges: the number of rounds is logarithmic for any shape of graph. The
-    smallest neighbour is a partial aggregate and the joins have one row per
-    node on one side, so a node with very many edges is spread over tasks.
+    Edges point from the larger node, the child, to the smaller one, its parent.
+    Each round links all parents of a child to the smallest of them, then moves
+    every child up to the smallest parent of its parent. What remains is one star
+    per component, after a number of rounds that grows with the logarithm of its
+    size. The smallest parent is a partial aggregate and has one row per node, so
+    a node with very many edges is spread over tasks.
     """
-    edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select("a", "b")
-    edges = cut_lineage(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
-    live = edges.where("a < b")
-    while not live.isEmpty():
-        both = live.unionByName(live.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
-        # Of two nodes pointing at each other the smaller one becomes the root.
-        back = nearest.select(F.col("node").alias("_n"), F.col("parent").alias("_back"))
-        parents = cut_lineage(
-            nearest.join(back, nearest["parent"] == back["_n"]).select(
-                "node",
-                F.when((F.col("_back") == F.col("node")) & (F.col("node") < F.col("parent")), F.col("node"))
-                .otherwise(F.col("parent")).alias("parent"),
-            )
+    given = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    alone = cut_lineage(given.where("a = b").select("a", "b").distinct())
+    links = given.where("a <> b").select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
+    links = cut_lineage(links.distinct())
+    unsettled = not links.isEmpty()
+    while unsettled:
+        lowest = links.groupBy("child").agg(F.min("parent").alias("low"))
+        other = links.join(lowest, "child").where(F.col("parent") != F.col("low"))
+        joined = lowest.select("child", F.col("low").alias("parent"), F.lit(False).alias("moved")).unionByName(
+            other.select(F.col("parent").alias("child"), F.col("low").alias("parent"), F.lit(True).alias("moved"))
+        )
+        above = joined.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("up"))
+        raised = joined.join(above, joined["parent"] == above["node"], "left").select(
+            "child", F.coalesce("up", "parent").alias("parent"), (F.col("moved") | F.col("up").isNotNull()).alias("moved")
         )
-        while True:
-            jumped = cut_lineage(_follow(parents.withColumn("was", F.col("parent")), "parent", parents))
-            parents = jumped.select("node", "parent")
-            if jumped.where(F.col("was") != F.col("parent")).isEmpty():
-                break
-        labels = cut_lineage(_follow(labels, "root", parents))
-        live = _follow(_follow(live, "a", parents), "b", parents).where(F.col("a") != F.col("b"))
-        live = cut_lineage(live.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    smallest = cut_lineage(labels.groupBy("root").agg(F.min("node").alias("component")))
-    return labels.join(smallest, "root").select("node", "component")
+        links = cut_lineage(raised.groupBy("child", "parent").agg(F.max("moved").alias("moved")))
+        unsettled = not links.where("moved").isEmpty()
+    labels = links.select(F.col("child").alias("node"), F.col("parent").alias("component"))
+    roots = links.select(F.col("parent").alias("node"), F.col("parent").alias("component"))
+    every = labels.unionByName(roots).unionByName(alone.toDF("node", "component"))
+    return every.groupBy("node").agg(F.min("component").alias("component"))
