@@ -171,8 +171,8 @@ def fit_model(docs: DataFrame, rounds=ROUNDS) -> np.ndarray:
     return weights
 
 
-def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Returns the columns of ``docs`` in a struct ``row``, with n_words and log_probability,
+def score_texts(docs: DataFrame, weights: np.ndarray, keep: list[str] | None = None) -> DataFrame:
+    """Returns the columns ``keep`` of ``docs``, all by default, in a struct ``row``, with n_words and log_probability,
     the sum over all words of the natural logarithm; 0 for a text without words."""
 
     def make():
@@ -190,12 +190,12 @@ def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
         return one
 
-    return per_text(docs, make, "n_words long, log_probability double")
+    return per_text(docs, make, "n_words long, log_probability double", keep=keep)
 
 
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How usual the text of each document is in its corpus."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return score_texts(docs, fit_model(docs)).select(
+    return score_texts(docs, fit_model(docs), ["doc_id"]).select(
         "row.doc_id", "n_words", "log_probability", F.try_divide("log_probability", "n_words").alias("per_word")
     )

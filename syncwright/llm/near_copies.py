@@ -116,17 +116,10 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """
     d = docs.select("doc_id", "text")
 
-    def measure():
-        def one(text):
-            s = shingles(text, words)
-            return len(s), _set_id(s)
-
-        return one
-
     def index():
-        def one(text):
+        def one(text, indexed):
             s = shingles(text, words)
-            return _set_id(s), page_keys(s, percent).view(np.int64)
+            return len(s), _set_id(s), page_keys(s, percent).view(np.int64) if indexed else []
 
         return one
 
@@ -138,17 +131,17 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
         return one
 
-    sizes = cut_lineage(per_text(d, measure, "size long, entry long").select("row.doc_id", "size", "entry"))
-    known = sizes.where("size > 0 AND doc_id IS NOT NULL")
-    holders = known.groupBy("entry").agg(F.min("doc_id").alias("doc_id"))
+    asked = d.withColumn("indexed", F.col("doc_id").isNotNull())
+    sets = cut_lineage(per_text(asked, index, "size long, entry long, pages array<long>", "indexed", keep=["doc_id"]).select("row.doc_id", "size", "entry", "pages"))
+    holders = cut_lineage(sets.where("size > 0 AND doc_id IS NOT NULL").groupBy("entry").agg(F.min("doc_id").alias("doc_id")))
 
-    on_page = per_text(d.where("doc_id IS NOT NULL"), index, "entry long, pages array<long>").select("entry", F.explode("pages").alias("page"))
+    on_page = sets.select("entry", F.explode("pages").alias("page"))
     shared = on_page.groupBy("page").agg(F.min("entry").alias("first"), F.max("entry").alias("last")).where("first < last")
     members = cut_lineage(on_page.join(cut_lineage(shared.select("page", "first")), "page").distinct())
     wanted = members.select("entry").distinct().join(holders, "entry")
-    texts = d.join(wanted, "doc_id").select("entry", "text")
+    texts = d.join(cut_lineage(wanted), "doc_id").select("entry", "text")
     entries = cut_lineage(
-        per_text(texts, enter, "size long, point array<int>, packed binary")
+        per_text(texts, enter, "size long, point array<int>, packed binary", keep=["entry"])
         .select("row.entry", "size", "point", F.col("packed").alias("text")).dropDuplicates(["entry"])
     )
 
@@ -161,11 +154,13 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         placed = cut_lineage(placed.select("page", "entry", F.coalesce("component", "entry").alias("component")))
         split = placed.groupBy("page").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
         # A page of two has been settled by the first comparison.
-        open_ = cut_lineage(placed.join(cut_lineage(split.where("low < high AND n > 2").select("page")), "page"))
+        open_ = cut_lineage(placed.join(split.where("low < high AND n > 2").select("page"), "page"))
+        if open_.isEmpty():
+            break
         met = open_
         if leaders:
             met = open_.groupBy("page", F.pmod(F.xxhash64("entry"), F.lit(leaders))).agg(F.min(F.struct("entry", "component")).alias("m")).select("page", "m.*")
-        met = cut_lineage(met.select("page", F.col("entry").alias("b"), F.col("component").alias("other")))
+        met = met.select("page", F.col("entry").alias("b"), F.col("component").alias("other"))
         apart = F.col("component") != F.col("other") if leaders else F.col("component") < F.col("other")
         pairs = open_.join(met, "page").where(apart).select(F.least("entry", "b").alias("a"), F.greatest("entry", "b").alias("b")).distinct()
         more = cut_lineage(_verified(pairs, entries, words, percent))
@@ -173,14 +168,13 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             links = links.unionByName(more)
             groups = cut_lineage(connected_components(links))
     # The smallest doc_id of each component, by way of the smallest of each entry.
-    of_entry = holders.join(groups.withColumnRenamed("node", "entry"), "entry", "left").select(
+    of_entry = cut_lineage(holders.join(groups.withColumnRenamed("node", "entry"), "entry", "left").select(
         "entry", "doc_id", F.coalesce("component", "entry").alias("component")
-    )
-    of_entry = cut_lineage(of_entry)
+    ))
     smallest = of_entry.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = cut_lineage(of_entry.join(cut_lineage(smallest), "component").select(F.col("entry").alias("_entry"), "component_id"))
-    linked = (sizes["entry"] == named["_entry"]) & (sizes["size"] > 0) & sizes["doc_id"].isNotNull()
-    return sizes.join(named, linked, "left").select(
+    named = cut_lineage(of_entry.join(smallest, "component").select(F.col("entry").alias("_entry"), "component_id"))
+    linked = (sets["entry"] == named["_entry"]) & (sets["size"] > 0) & sets["doc_id"].isNotNull()
+    return sets.join(named, linked, "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

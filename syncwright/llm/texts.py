@@ -35,13 +35,16 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return text.translate(_PLAIN).split() if text else []
 
 
-def per_text(docs: DataFrame, make: Callable[[], Callable], schema: str, *more: str) -> DataFrame:
+def per_text(
+    docs: DataFrame, make: Callable[[], Callable], schema: str, *more: str, keep: list[str] | None = None
+) -> DataFrame:
     """Run a Python function on each text, in the tasks that read the documents.
 
     ``make()`` is called once per task and returns the function; it gets the text in
     UTF-8 (None for NULL) and the values of the columns ``more``, and returns one value
     for each field of ``schema``. The result has these fields beside ``row``, a struct
-    with all columns of ``docs``, so names never clash. Only text goes to Python objects.
+    with the columns ``keep`` of ``docs``, all by default, so names never clash. Only text
+    goes to Python objects.
     """
     fields = docs.sparkSession.createDataFrame([], schema).schema
 
@@ -56,7 +59,7 @@ def per_text(docs: DataFrame, make: Callable[[], Callable], schema: str, *more:
             yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["row", *arrow.names])
 
     packed = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"].cast("binary").alias("text"), *more
+        F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"), docs["text"].cast("binary").alias("text"), *more
     )
     return packed.mapInArrow(run, StructType([packed.schema["row"], *fields]))
 
