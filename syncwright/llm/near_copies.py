@@ -2,11 +2,12 @@
 
 The shingles of a document are hashed into groups; the number in each group is a point
 whose coordinates bound the overlap of two documents from above, by the sum of the smaller
-ones. Points alone do not lead to neighbours fast enough, since every coordinate may differ
-a little. But similar documents differ in few shingles, so with more groups than
-differences at least one group holds the same shingles in both. Pages of the index are
-therefore keyed by the content of one group: documents on a page are candidates, the points
-rule most of them out, and what is left is compared shingle by shingle.
+ones. Points rule out most candidates but do not lead to them, since every coordinate may
+differ a little. So the index has a page for each of a document's rarest shingles: of two
+similar documents, the few shingles of each that come first in a common order must meet.
+The order is by how often shingles occur in the corpus, counted in a table of fixed size,
+so passages that very many documents share open no pages. Any order gives the same groups;
+a good one only saves comparisons.
 
 Documents with the same shingles are one entry. On each page all entries are first compared
 with the smallest one and then with a few more, which joins most groups of copies; only
@@ -15,8 +16,13 @@ what then stands on one page in different components is compared pair by pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +33,12 @@ from syncwright.session import cut_lineage
 
 WORDS = 4
 PERCENT = 85
-COORDINATES = 32
+COORDINATES = 128
 LEADERS = 32
+#: The table of counts has 2**COUNTER_BITS places, sent in PARTS; one task adds up FAN_IN of them.
+COUNTER_BITS = 20
+PARTS = 16
+FAN_IN = 64
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
@@ -42,44 +52,50 @@ def shingles(text: bytes | None, words: int) -> np.ndarray:
     return np.unique(hashes(data, start[: len(start) - last], end[last:]))
 
 
-def size_limits(percent: int):
-    """Largest sizes of the size classes: partners of a set are at most one class above it."""
-    limit = 1
-    while True:
-        yield limit
-        limit = max(limit + 1, limit * 100 // percent)
+def _places(s: np.ndarray) -> np.ndarray:
+    return (s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def page_keys(s: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the index pages of a set: two sets at least ``percent`` alike share one.
+def count_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """How often shingles occur, as a power of 2**0.25, by the upper bits of their fingerprints.
 
-    The sets are compared as the larger one's size class demands, so a set is entered for
-    its own class and the next. There are more groups than the two can have differences,
-    with some to spare for empty ones; a set with more empty groups is also dealt out anew.
+    Each task counts the texts it reads; the counts are added up part by part, in two steps.
     """
-    keys, classes = [], []
-    for c, limit in enumerate(size_limits(percent)):
-        if limit >= len(s):
-            classes.append((c, limit))
-            if len(classes) == 2:
-                break
-    for c, limit in classes if len(s) else []:
-        differences = 2 * limit * (100 - percent) // (100 + percent)
-        if not differences:
-            continue
-        spare = 0 if differences < 8 else 1 + differences // 20
-        groups, deal, dealt = np.uint64(differences + 1 + spare), 0, s
-        while True:
-            group = ((dealt >> np.uint64(32)) * groups) >> np.uint64(32)
-            first = np.flatnonzero(np.diff(group, prepend=~group[:1]))
-            content = np.add.reduceat(mixed(dealt), first)
-            place = np.uint64((c << 40) + (deal << 32)) + group[first]
-            keys.append(mixed(content ^ mixed(place)))
-            if int(groups) - len(first) <= spare:
-                break
-            deal += 1
-            dealt = np.sort(mixed(s + np.uint64(deal)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                counts[_places(shingles(text.as_py(), words))] += 1
+        task = TaskContext.get().partitionId()
+        for part, c in enumerate(np.split(counts, PARTS)):
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "task": pa.array([task], pa.int32()), "counts": [pa.compress(c.tobytes(), "zstd", asbytes=True)]})
+
+    size = 8 * (1 << COUNTER_BITS) // PARTS
+
+    def add(f: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(pa.decompress(c, size, "zstd", asbytes=True), np.int64) for c in f["counts"])
+        return pd.DataFrame({"part": f["part"][:1], "counts": [pa.compress(total.tobytes(), "zstd", asbytes=True)]})
+
+    schema = "part int, counts binary"
+    counted = docs.where("text IS NOT NULL").select(F.col("text").cast("binary")).mapInArrow(count, "part int, task int, counts binary")
+    some = counted.groupBy("part", F.col("task") % FAN_IN).applyInPandas(lambda _, f: add(f), schema)
+    often = np.zeros(1 << COUNTER_BITS, np.uint8)
+    for r in some.groupBy("part").applyInPandas(add, schema).collect():
+        total = np.frombuffer(pa.decompress(bytes(r.counts), size, "zstd", asbytes=True), np.int64)
+        np.split(often, PARTS)[r.part][:] = 4 * np.log2(1 + total)
+    return often
+
+
+def page_keys(s: np.ndarray, percent: int, often: np.ndarray) -> np.ndarray:
+    """Keys of the index pages of a set: two different sets at least ``percent`` alike share one.
+
+    Such sets share at least that part of each, so each may leave out all but as many
+    shingles as the other can lack, and one more, in an order common to all sets.
+    """
+    if 100 * len(s) < percent * (len(s) + 1):  # no other set is that much alike
+        return s[:0]
+    return s[np.argsort(often[_places(s)], kind="stable")[: len(s) * (100 - percent) // 100 + 1]]
 
 
 def _set_id(s: np.ndarray) -> int:
@@ -88,16 +104,21 @@ def _set_id(s: np.ndarray) -> int:
 
 def _verified(pairs: DataFrame, entries: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are at least ``percent`` alike."""
-    side = lambda x: entries.select(*[F.col(c).alias(f"{c}_{x}") for c in entries.columns])
-    both = pairs.join(side("a"), pairs["a"] == F.col("entry_a")).join(side("b"), pairs["b"] == F.col("entry_b"))
+    side = lambda x, *columns: entries.select(*[F.col(c).alias(f"{c}_{x}") for c in ("entry", *columns)])
+    with_ = lambda df, *columns: df.join(side("a", *columns), F.col("a") == F.col("entry_a")).join(side("b", *columns), F.col("b") == F.col("entry_b"))
     shared: Column = F.aggregate(F.zip_with("point_a", "point_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    both = both.where((100 + percent) * shared >= percent * (F.col("size_a") + F.col("size_b")))
+    close = with_(pairs, "size", "point").where((100 + percent) * shared >= percent * (F.col("size_a") + F.col("size_b")))
+    both = with_(close.select("a", "b"), "text")
 
     def compare(frames):
+        @lru_cache(256)  # a document mostly has several candidates
+        def unpacked(t: bytes) -> np.ndarray:
+            return shingles(pa.decompress(t[8:], int.from_bytes(t[:8], "little"), "zstd", asbytes=True), words)
+
         for f in frames:
             alike = []
             for ta, tb in zip(f["text_a"], f["text_b"]):
-                x, y = (shingles(pa.decompress(t[8:], int.from_bytes(t[:8], "little"), "zstd", asbytes=True), words) for t in (ta, tb))
+                x, y = unpacked(bytes(ta)), unpacked(bytes(tb))
                 same = len(np.intersect1d(x, y, assume_unique=True))
                 alike.append(100 * same >= percent * (len(x) + len(y) - same))
             yield f.loc[np.array(alike, bool), ["a", "b"]]
@@ -116,10 +137,12 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """
     d = docs.select("doc_id", "text")
 
+    often = count_shingles(d, words)
+
     def index():
         def one(text, indexed):
             s = shingles(text, words)
-            return len(s), _set_id(s), page_keys(s, percent).view(np.int64) if indexed else []
+            return len(s), _set_id(s), page_keys(s, percent, often).view(np.int64) if indexed else []
 
         return one
 
@@ -153,10 +176,11 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         placed = members.join(groups, members["entry"] == groups["node"], "left")
         placed = cut_lineage(placed.select("page", "entry", F.coalesce("component", "entry").alias("component")))
         split = placed.groupBy("page").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-        # A page of two has been settled by the first comparison.
-        open_ = cut_lineage(placed.join(split.where("low < high AND n > 2").select("page"), "page"))
+        # A page of two has been settled by the first comparison; leaders pay on large pages only.
+        split = split.where(F.col("low") < F.col("high")).where(F.col("n") > (leaders or 2))
+        open_ = cut_lineage(placed.join(split.select("page"), "page"))
         if open_.isEmpty():
-            break
+            continue
         met = open_
         if leaders:
             met = open_.groupBy("page", F.pmod(F.xxhash64("entry"), F.lit(leaders))).agg(F.min(F.struct("entry", "component")).alias("m")).select("page", "m.*")

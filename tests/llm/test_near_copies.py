@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from syncwright.llm.near_copies import group_near_copies, page_keys
+from syncwright.llm.near_copies import COUNTER_BITS, count_shingles, group_near_copies, page_keys, shingles
 
 
 def shingle_set(text, n):
@@ -47,6 +47,7 @@ def test_equals_all_pairs(spark):
 
 def test_similar_sets_share_a_page():
     rnd = np.random.default_rng(6)
+    often = rnd.integers(0, 9, 1 << COUNTER_BITS).astype(np.uint8)
     for _ in range(3000):
         n = int(rnd.integers(2, 400))
         s = rnd.integers(0, 2**64, n, dtype=np.uint64)
@@ -54,7 +55,14 @@ def test_similar_sets_share_a_page():
         new = int(rnd.integers(0, max(0, (100 * (n - gone) - 85 * n) // 85) + 1))
         t = np.concatenate([s[gone:], rnd.integers(0, 2**64, new, dtype=np.uint64)])
         if gone + new:
-            assert np.intersect1d(page_keys(np.unique(s), 85), page_keys(np.unique(t), 85)).size
+            assert np.intersect1d(page_keys(np.unique(s), 85, often), page_keys(np.unique(t), 85, often)).size
+
+
+def test_counts_cover_every_document(spark):
+    docs = [(i, "the same four words" if i % 3 else None) for i in range(90)]
+    often = count_shingles(spark.createDataFrame(docs, "doc_id long, text string").repartition(7), 4)
+    place = int(shingles(b"the same four words", 4)[0]) >> (64 - COUNTER_BITS)
+    assert often[place] == int(4 * np.log2(61)) and np.count_nonzero(often) == 1
 
 
 def test_empty_table(spark):
