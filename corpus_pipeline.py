@@ -18,6 +18,10 @@ from syncwright.llm.near_copies import group_near_copies
 from syncwright.llm.texts import read
 from syncwright.session import cut_lineage
 
+#: Documents are near copies when at least this share, in hundredths, of their runs of so many words agree.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text is in no language the labelled ones teach."""
@@ -29,9 +33,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
     Documents without a doc_id stay; of rows that repeat a doc_id with the same text one stays.
     """
-    groups = group_near_copies(docs)
-    gone = cut_lineage(groups.where("component_id <> doc_id").select("doc_id").distinct())
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    groups = group_near_copies(docs, words=COPY_WORDS, percent=COPY_PERCENT).where("doc_id IS NOT NULL")
+    judged = groups.groupBy("doc_id").agg(F.max(F.expr("component_id <> doc_id")).alias("copy"), F.count(F.lit(1)).alias("n"))
+    judged = cut_lineage(judged.where("copy OR n > 1"))
+    once = docs.join(judged.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    again = docs.join(judged.where("NOT copy").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,3 +27,12 @@ def test_each_stage_acts_and_clean_documents_stay(spark, out_dir):
         docs = corpus_pipeline.cut_lineage(stage(spark, docs, out_dir))
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert {r.doc_id for r in docs.collect()} == {*range(40), 105, 106, None}
+
+
+def test_one_of_near_copies_and_of_repeated_rows_stays(spark, out_dir):
+    words = [f"w{i}" for i in range(128)]
+    # 100 of 124 runs of five words agree (0.806).
+    docs = [(1, " ".join(words[:104])), (2, " ".join(words)), (3, "one row twice"), (3, "one row twice"), (4, None), (4, None), (5, "alone"), (None, "no id"), (None, "no id")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, table, out_dir).collect()
+    assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 1, 3, 4, 5]
