@@ -2,7 +2,9 @@
 
 import os
 
-from syncwright.llm.languages import document_languages, fit_centroids, predict_languages
+from pyspark.sql import functions as F
+
+from syncwright.llm.languages import document_languages, fit_centroids, held_out, predict_languages
 
 
 def test_held_out_accuracy(spark):
@@ -27,3 +29,13 @@ def test_odd_texts(spark):
     assert got[6].lang_pred != "und" and got[6].rejected
     assert all(0 <= r.score <= 1 for r in got.values())
     assert {r.lang_pred for r in predict_languages(docs, fit_centroids(learn.limit(0))).collect()} == {"und"}
+
+
+def test_a_language_without_labels_is_rejected(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    docs = docs.where("doc_id IS NOT NULL AND length(text) >= 200")
+    for left_out in ("de", "es"):
+        learn = docs.where(F.col("lang") != left_out).where(~held_out("doc_id"))
+        found = predict_languages(docs.where(held_out("doc_id") | (F.col("lang") == left_out)), fit_centroids(learn))
+        share = {r.new: r.share for r in found.groupBy((F.col("row.lang") == left_out).alias("new")).agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+        assert share[True] > 0.9 and share[False] < 0.02, (left_out, share)
