@@ -9,6 +9,9 @@ rarest words of the notice (prefix), must have enough words (length), and must s
 be able to reach it behind the first word in common (position); only lines that pass
 all three are compared in full.
 
+A notice may also run over several lines. So passages of as many words as the notice has
+are compared too, wherever lines break, around each of the notice's rarest words.
+
 The notices are a short list and travel with the query, so each document is judged
 where it is read and nothing is shuffled but the word counts.
 """
@@ -70,7 +73,7 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containment
     Returns the columns of ``docs`` in a struct ``row``, with n_words; n_base, the
     number of places with a phrase; first_word and last_word, the smallest and largest
     word number where one starts (NULL without any); base_labels, the sorted labels of
-    the phrases; matches, (label, share) of each notice found; labels, those of phrases
+    the phrases; matches, the distinct (label, share) of notices found; labels, those of phrases
     and notices; and score, the largest share found, 1 for a phrase. A NULL text is empty.
     """
     order = notice_words(docs, notices)
@@ -80,6 +83,7 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containment
         words = sorted({w.decode() for w in plain_words(text.encode())}, key=rank.get)
         need = math.ceil(containment * len(words) - 1e-9)
         known.append((label, words, need, words[: len(words) - need + 1]))
+    lengths = [len(plain_words(text.encode())) for _, text in notices]
     rare = sorted({w for _, _, _, prefix in known for w in prefix}, key=rank.get)
 
     text = F.coalesce("row.text", F.lit(""))
@@ -97,7 +101,28 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containment
     def found(held: Column) -> Column:
         return F.array(*[F.struct(F.lit(label).alias("label"), share(held, *of).alias("share")) for label, *of in known])
 
-    matches = F.filter(F.flatten(F.transform(word_sets, found)), lambda m: m["share"] >= containment - 1e-9)
+    def passage_share(all_words: Column, length: int, words: list[str], need: int, prefix: list[str]) -> Column:
+        """Largest share of a notice's words in ``length`` words that follow each other."""
+        held = lambda passage: F.size(F.array_intersect(passage, F.lit(words)))
+        places = F.filter(F.transform(all_words, lambda w, i: F.when(w.isin(prefix), i)), lambda i: i.isNotNull())
+        around = F.transform(places, lambda i: F.slice(all_words, F.greatest(i - length + 2, F.lit(1)), F.lit(2 * length - 1)))
+        around = F.filter(around, lambda part: held(part) >= need)
+        starts = lambda part: F.sequence(F.lit(1), F.greatest(F.size(part) - length + 1, F.lit(1)))
+        best = F.transform(around, lambda part: F.array_max(F.transform(starts(part), lambda i: held(F.slice(part, i, F.lit(length))))))
+        return F.coalesce(F.array_max(best), F.lit(0)) / len(words)
+
+    def found_in_passages(all_words: Column) -> Column:
+        # Most notices are ruled out by the words of the whole text.
+        def one(held: Column) -> Column:
+            shares = [F.when(share(held, *of) > 0, passage_share(all_words, n, *of)).otherwise(0.0) for n, (_, *of) in zip(lengths, known)]
+            return F.array(*[F.struct(F.lit(label).alias("label"), x.alias("share")) for x, (label, *_) in zip(shares, known)])
+
+        return F.flatten(F.transform(F.array(F.array_intersect(F.lit(order), all_words)), one))
+
+    wrapped = F.contains(text, F.lit("\n")) & text.rlike(_any_phrase(rare))
+    texts = F.when(wrapped, F.array(F.regexp_extract_all(F.lower(text), F.lit(PLAIN_WORD), F.lit(0)))).otherwise(F.array().cast("array<array<string>>"))
+    in_lines, in_passages = F.flatten(F.transform(word_sets, found)), F.flatten(F.transform(texts, found_in_passages))
+    matches = F.filter(F.array_union(in_lines, in_passages), lambda m: m["share"] >= containment - 1e-9)
     start = F.regexp_instr(text, F.lit(_any_phrase(phrases)))
     before_last = F.regexp_extract(text, "(?s)^(.*)" + _any_phrase(phrases), 1)
     by_label = {label: [p for p in phrases if phrases[p] == label] for label in phrases.values()}

@@ -44,3 +44,19 @@ def test_equals_search_by_hand(spark):
 
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_notices_that_run_over_lines(spark):
+    # Made up for the test from the usual layouts of license texts.
+    texts = {
+        "mit": "Copyright (c) the authors\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\nin the Software without restriction',
+        "bsd": "All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code",
+        "gpl-3": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+        "": "Permission is granted to any person\n" + "and so on with other things\n" * 9 + "free of charge, hereby obtaining a copy of this software\n"
+        + "and so on with other things\n" * 9 + "and associated documentation files",
+    }
+    docs = spark.createDataFrame([(label, t) for label, t in texts.items()], "doc_id string, text string")
+    assert {r.row.doc_id: ",".join(r.labels) for r in find_licenses(docs).collect()} == {label: label for label in texts}
