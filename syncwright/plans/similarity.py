@@ -38,28 +38,26 @@ def business_key(c: Column) -> Column:
 
 
 def near_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clients of the table and of the latest feed records that share a business
-    name under different codes or documents.
+    """Clients of the table and of all feed records that share a business name
+    under different codes or documents.
 
     Output: cluster (block key), origin (table|feed), client code or Id,
-    document, name, members (distinct codes in the cluster).
+    document, name, members (distinct codes in the cluster, where records without
+    a code count as one more), documents (distinct documents).
     """
     table = read_table(spark, tables_dir, "client_master").select(
         F.lit("table").alias("origin"), F.col("Id").cast("string").alias("code"),
         F.col("NumeroDocumento").cast("long").alias("document"), F.col("RazonSocial").alias("name"),
     )
     feed = conformed(spark, tables_dir, "clients")
-    latest = feed.groupBy(F.col("client_code").alias("code")).agg(
-        F.max_by(F.struct("tax_identification", "business_name"), F.struct("snapshot_id", "ord")).alias("v")
-    )
-    feed_rows = latest.select(
-        F.lit("feed").alias("origin"), F.coalesce(lenient_int("code").cast("string"), F.col("code")).alias("code"),
-        lenient_int("v.tax_identification").cast("long").alias("document"), F.col("v.business_name").alias("name"),
+    feed_rows = feed.select(
+        F.lit("feed").alias("origin"), F.coalesce(lenient_int("client_code").cast("string"), F.col("client_code")).alias("code"),
+        lenient_int("tax_identification").cast("long").alias("document"), F.col("business_name").alias("name"),
     )
     rows = table.unionByName(feed_rows).withColumn("cluster", business_key(F.col("name"))).where(F.length("cluster") > 0)
-    rows = rows.dropDuplicates(["origin", "code", "document", "cluster"])
+    rows = rows.distinct()
     stats = rows.groupBy("cluster").agg(
-        F.countDistinct("code").alias("members"), F.countDistinct("document").alias("documents")
+        F.countDistinct(F.coalesce("code", F.lit(""))).alias("members"), F.countDistinct("document").alias("documents")
     )
     out = rows.join(stats, "cluster").where((F.col("members") >= 2) | (F.col("documents") >= 2))
     return out.select("cluster", "origin", "code", "document", "name", "members", "documents")

@@ -8,7 +8,7 @@ from syncwright.functions.columns import match_key
 from syncwright.operators.clients import scoped_components
 from syncwright.operators.records import parse_records
 from syncwright.operators.sites import settled_effects
-from syncwright.plans import jobs
+from syncwright.plans import jobs, similarity
 from syncwright.sources.catalogs import classify_catalogs, explode_elements
 from syncwright.streaming.jobs import mask_log_stream
 from tests.conftest import data_dir
@@ -74,3 +74,14 @@ def test_streams_read_tables_stored_as_folders(spark, out_dir):
     log = spark.read.parquet(f"{data_dir('odd')}/sync_log.parquet")
     log.repartition(3).write.parquet(f"{out_dir}/in/sync_log.parquet")
     assert mask_log_stream(spark, f"{out_dir}/in", f"{out_dir}/out").count() == log.count()
+
+
+def test_all_feed_records_are_compared_by_name(spark, monkeypatch):
+    feed = [
+        (None, "901", "Zyqqa Uno SA", 1, 0), (None, "902", "Zyqqa Uno", 1, 1), (None, "903", "Zyqqa Dos", 1, 2),
+        ("77001", "904", "Zyqqa Tres", 1, 3), ("77001", "905", "Zyqqa Cuatro", 1, 4), ("77002", "906", "Zyqqa Tres", 1, 5),
+    ]
+    rows = spark.createDataFrame(feed, "client_code string, tax_identification string, business_name string, snapshot_id long, ord long")
+    monkeypatch.setattr(similarity, "conformed", lambda *_: rows)
+    found = similarity.near_duplicate_clients(spark, data_dir("odd")).where("cluster LIKE 'zyqqa%'").collect()
+    assert sorted(r.document for r in found) == [901, 902, 904, 906]
