@@ -3,14 +3,15 @@
 Two searches run over the whole text. Fixed phrases are counted wherever their
 words stand one after the other. Known notices are found by an exact set-similarity
 join between the lines of a text and the notices: a line matches when it holds at
-least a given share of a notice's distinct words. Words are put in order of how many
+least a given share of a notice's distinct words and is not much longer. Words are put in order of how many
 documents hold them, rarest first. A line that reaches the share must hold one of the
 rarest words of the notice (prefix), must have enough words (length), and must still
 be able to reach it behind the first word in common (position); only lines that pass
 all three are compared in full.
 
-A notice may also run over several lines. So passages of as many words as the notice has
-are compared too, wherever lines break, around each of the notice's rarest words.
+A notice may also run over several lines or stand within a long one. So passages of as many
+words as the notice has are compared too, wherever lines break, around each of the notice's
+rarest words.
 
 The notices are a short list and travel with the query, so each document is judged
 where it is read and nothing is shuffled but the word counts.
@@ -45,6 +46,8 @@ NOTICES = [
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 CONTAINMENT = 0.8
+#: A line counts as a whole up to so many times a notice's words; in longer ones they may be scattered.
+LINE_LENGTHS = 2
 
 _WORD = PLAIN_WORD[:-1]
 _GAP = _WORD.replace("[^", "[")
@@ -88,8 +91,10 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containment
 
     text = F.coalesce("row.text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(_any_phrase(rare)))
-    # The words of a line that occur in notices, rarest first.
-    word_sets = F.transform(lines, lambda x: F.array_intersect(F.lit(order), _line_words(x)))
+    # The words of a line that occur in notices, rarest first, and the number of all its words.
+    word_sets = F.transform(
+        lines, lambda x: F.struct(F.array_intersect(F.lit(order), _line_words(x)).alias("held"), count_words(x, PLAIN_WORD).alias("n"))
+    )
 
     def share(held: Column, words: list[str], need: int, prefix: list[str]) -> Column:
         """Share of a notice's words in a line, 0 where a filter rules the notice out."""
@@ -98,8 +103,9 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containment
         possible = (F.size(held) >= need) & first.isNotNull() & (left >= need)
         return F.when(possible, F.size(F.array_intersect(held, F.lit(words))) / len(words)).otherwise(0.0)
 
-    def found(held: Column) -> Column:
-        return F.array(*[F.struct(F.lit(label).alias("label"), share(held, *of).alias("share")) for label, *of in known])
+    def found(line: Column) -> Column:
+        shares = [F.when(line["n"] <= LINE_LENGTHS * n, share(line["held"], *of)).otherwise(0.0) for n, (_, *of) in zip(lengths, known)]
+        return F.array(*[F.struct(F.lit(label).alias("label"), x.alias("share")) for x, (label, *_) in zip(shares, known)])
 
     def passage_share(all_words: Column, length: int, words: list[str], need: int, prefix: list[str]) -> Column:
         """Largest share of a notice's words in ``length`` words that follow each other."""
@@ -119,11 +125,10 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containment
 
         return F.flatten(F.transform(F.array(F.array_intersect(F.lit(order), all_words)), one))
 
-    wrapped = F.contains(text, F.lit("\n")) & text.rlike(_any_phrase(rare))
-    texts = F.when(wrapped, F.array(F.regexp_extract_all(F.lower(text), F.lit(PLAIN_WORD), F.lit(0)))).otherwise(F.array().cast("array<array<string>>"))
+    texts = F.when(text.rlike(_any_phrase(rare)), F.array(F.regexp_extract_all(F.lower(text), F.lit(PLAIN_WORD), F.lit(0)))).otherwise(F.array().cast("array<array<string>>"))
     in_lines, in_passages = F.flatten(F.transform(word_sets, found)), F.flatten(F.transform(texts, found_in_passages))
     matches = F.filter(F.array_union(in_lines, in_passages), lambda m: m["share"] >= containment - 1e-9)
-    start = F.regexp_instr(text, F.lit(_any_phrase(phrases)))
+    before_first = F.regexp_extract(text, "(?s)^(.*?)" + _any_phrase(phrases), 1)
     before_last = F.regexp_extract(text, "(?s)^(.*)" + _any_phrase(phrases), 1)
     by_label = {label: [p for p in phrases if phrases[p] == label] for label in phrases.values()}
     labels = F.array_compact(F.array(*[F.when(text.rlike(_any_phrase(p)), label) for label, p in sorted(by_label.items())]))
@@ -134,7 +139,7 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containment
         "row",
         count_words(text, PLAIN_WORD).alias("n_words"),
         F.when(F.col("has"), places).otherwise(0).cast("long").alias("n_base"),
-        F.when(F.col("has"), count_words(F.substring(text, F.lit(1), start - 1), PLAIN_WORD)).alias("first_word"),
+        F.when(F.col("has"), count_words(before_first, PLAIN_WORD)).alias("first_word"),
         F.when(F.col("has"), count_words(before_last, PLAIN_WORD)).alias("last_word"),
         F.when(F.col("has"), labels).otherwise(F.array().cast("array<string>")).alias("base_labels"),
         matches.alias("matches"),

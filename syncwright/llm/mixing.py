@@ -87,8 +87,10 @@ def mix_sources(
     targets = source_targets(
         by_range.groupBy("_source").agg(F.sum("_words").alias("source_size")), weights, total_epochs, max_epochs
     )
-    targets = targets.withColumn("_epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-    targets = targets.withColumn("_rest", F.round("target").cast("long") - F.col("_epochs") * F.col("source_size"))
+    # Whole words from here on: a target just below a full epoch may round up to it.
+    targets = targets.withColumn("_want", F.round("target").cast("long"))
+    targets = targets.withColumn("_epochs", F.expr("if(source_size > 0, _want div source_size, 0)"))
+    targets = targets.withColumn("_rest", F.expr("_want - _epochs * source_size"))
     targets = checked_broadcast(cut_lineage(targets))
 
     def reached(rows: DataFrame, order: str) -> DataFrame:

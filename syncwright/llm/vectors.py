@@ -67,6 +67,8 @@ def _cells(min_cosine: float):
                         cell = np.stack([steps[c][:, i] for i, c in enumerate(corner)], axis=1)
                         # A range that stays in its cell along a coordinate visits once, not twice.
                         new = np.all([steps[1][:, i] != steps[0][:, i] for i, c in enumerate(corner) if c] or [np.ones(len(x), bool)], axis=0)
+                        if not new.any():
+                            continue
                         out = rows[new].copy()
                         out["block"] = b
                         out["cell"] = [",".join(map(str, c)) for c in cell[new].astype(int)]

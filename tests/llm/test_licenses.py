@@ -15,10 +15,12 @@ def by_hand(text):
     w = words(text)
     places = [(i, label) for p, label in PHRASES.items() for i in range(len(w)) if w[i : i + len(p.split())] == p.split()]
     shares = {}
-    for line in (text or "").split("\n"):
-        for label, notice in NOTICES:
-            n = set(words(notice))
-            if (share := len(n & set(words(line))) / len(n)) >= CONTAINMENT:
+    for label, notice in NOTICES:
+        n, length = set(words(notice)), len(words(notice))
+        lines = [words(line) for line in (text or "").split("\n")]
+        passages = [w[i : i + length] for i in range(max(1, len(w) - length + 1))]
+        for part in [line for line in lines if len(line) <= 2 * length] + passages:
+            if (share := len(n & set(part)) / len(n)) >= CONTAINMENT:
                 shares[label] = max(share, shares.get(label, 0))
     base = sorted({x for _, x in places})
     at = [i for i, _ in places]
@@ -32,11 +34,15 @@ def test_equals_search_by_hand(spark):
         "thunder the mit license", "apache license, version 2.0 and apache license version 20", "É under the MIT\n\nlicense é",
         "public general gnu the under licensed is version 3 this", "the license under this license version", "of the " * 5000 + "cc by nc",
         "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "\U0001F600" * 6 + " x y z under the mit license", "é\U0001F600 cc by nc \U0001F600 cc by nc",
+        "The band released its album under the old name. Later he lost his driver license.",
+        "On " + "a long way " * 20 + "this was released under the MIT license and " + "so on " * 20,
         "By obtaining this software any person is hereby granted permission, free of charge, to copy associated documentation files and of",
     ]
-    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, has string, score int")
+    rows = [(i, t, "x", 1) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, has string, score int")
     got = find_licenses(docs).collect()
-    assert len(got) == len(texts)
+    assert len(got) == len(texts) + 3
     for r in got:
         made = (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels, round(r.score, 9))
         assert made == by_hand(texts[r.row.doc_id]), texts[r.row.doc_id]

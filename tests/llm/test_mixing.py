@@ -57,5 +57,17 @@ def test_better_documents_come_first(spark):
     assert share[True] > 1.2 * share[False]
 
 
+def test_target_just_below_a_full_epoch(spark):
+    got = mix(spark, [(i, "word", "a" if i < 166 else "b", None, i) for i in range(266)])
+    taken = {s: sum(r.taken for r in got if r.source == s) for s in "ab"}
+    targets = {r.source: r.target for r in got}
+    assert targets["b"] == 99.75 and taken == {s: round(t) for s, t in targets.items()}
+
+
+def test_very_long_text(spark):
+    rows = [(1, "many words " * 150_000, "a", None, 1), (2, "few", "a", None, 1)]
+    assert {r.doc_id: r.size for r in mix(spark, rows)} == {1: 300_000, 2: 1}
+
+
 def test_empty_table(spark):
     assert mix(spark, []) == []

@@ -38,3 +38,17 @@ def test_equals_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_single_vectors_and_small_batches(spark):
+    one = spark.createDataFrame([(1, [0.5, 0.5, 0.1], 1)], "vec_id long, embedding array<double>, label int")
+    assert [tuple(r) for r in vectors.link_vectors(one).collect()] == [(1, 0, 1, True)]
+    rnd = np.random.default_rng(8)
+    rows = [(i, rnd.normal(size=64).tolist(), 1) for i in range(21)] + [(99, [1.0] * 500, 1), (98, [1.0] * 500, 1)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        found = vectors.link_vectors(spark.createDataFrame(rows, one.schema)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted(((r.vec_id, r.n_links, r.component_id) for r in found), key=repr) == by_hand(rows, vectors.MIN_COSINE)
