@@ -280,25 +280,25 @@ def match_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _alone_client_replay(spark, tables_dir) -> DataFrame:
+def _clients_touched_alone(spark, tables_dir) -> DataFrame:
     clients = read_table(spark, tables_dir, "client_master")
     prepared = R.prepared_records(read_feed(spark, tables_dir, "clients"), "clients").withColumn("seq", F.lit(0).cast("long"))
     recs = P.client_records(prepared, "snapshot")
     kept = recs.where(F.col("reason").isNull())
-    replayed = CL.replay_clients(kept, clients)
+    touched = checkpointed(CL.apply_clients(CL.client_touches(kept, clients), clients))
     floors = P.generated_id_floors(recs, clients, "snapshot")
-    return CL.assign_generated_ids(replayed, floors)
+    return CL.assign_generated_ids(touched, floors)
 
 
 def upsert_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each client snapshot would do applied alone: clients updated or inserted, with values."""
-    r = _alone_client_replay(spark, tables_dir).where(F.col("action") != "keep")
+    r = _clients_touched_alone(spark, tables_dir)
     return r.select(F.col("scope_id").alias("snapshot_id"), "action", *schemas.CLIENT_COLUMNS)
 
 
 def allocate_client_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Id of every client each snapshot inserts: its positive code or a fresh Id."""
-    r = _alone_client_replay(spark, tables_dir).where(F.col("action") == "insert")
+    r = _clients_touched_alone(spark, tables_dir).where(F.col("action") == "insert")
     return r.select(F.col("scope_id").alias("snapshot_id"), F.col("first_ord").alias("ord"), F.col("Id").alias("new_id"), "generated")
 
 
