@@ -18,7 +18,7 @@ from syncwright.functions import columns as C
 # Reasons a record makes the upsert fail, in the order they are checked.
 REJECT_REASONS = ("bad_record", "bad_uuid", "bad_bit", "no_owner", "code_overflow")
 
-_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:
@@ -61,32 +61,42 @@ def nested_field(fields) -> Column:
 def project(parsed: DataFrame, entity: str) -> DataFrame:
     """The upsert's parameters as text, for JSON-object records only.
 
-    For clients an absent ``is_active`` reads as 'true'; an explicit null stays NULL.
+    For clients an absent ``is_active`` reads as 'true'; an explicit null stays NULL, and
+    ``is_active_number`` tells a JSON number from text.
     """
     fields = list(schemas.ENTITY_FIELDS[entity])
     out = [F.col("snapshot_id"), F.col("ord")]
     for f in fields:
         if entity == "clients" and f == "is_active":
-            out.append(F.when(F.col("is_active_kind").isNull(), F.lit("true")).otherwise(F.col(f)).alias(f))
+            out += [_active().alias(f), _is_number().alias("is_active_number")]
         else:
             out.append(F.col(f))
     return parsed.where("is_object").select(*out)
 
 
-def bit_value(text: Column) -> Column:
-    """Conversion of text to a bit: true/false in any case, numbers by zero-ness."""
-    low = F.lower(F.trim(text))
+def _active() -> Column:
+    return F.when(F.col("is_active_kind").isNull(), F.lit("true")).otherwise(F.col("is_active"))
+
+
+def _is_number() -> Column:
+    return F.coalesce(F.col("is_active_kind") == "number", F.lit(False))
+
+
+def bit_value(text: Column, is_number: Column) -> Column:
+    """Conversion to a bit: the text true or false in any case, else by whether a number is
+    zero. Text counts as a number when it is an optional sign and digits only."""
+    low = F.lower(text)
     return (
         F.when(text.isNull(), F.lit(None).cast("boolean"))
         .when(low == "true", F.lit(True))
         .when(low == "false", F.lit(False))
-        .when(text.rlike(_NUMBER_TEXT), text.try_cast("double") != 0)
+        .when(is_number | text.rlike(_DIGITS), text.try_cast("double") != 0)
         .otherwise(F.lit(None).cast("boolean"))
     )
 
 
-def bad_bit(text: Column) -> Column:
-    return text.isNotNull() & bit_value(text).isNull()
+def bad_bit(text: Column, is_number: Column) -> Column:
+    return text.isNotNull() & bit_value(text, is_number).isNull()
 
 
 def conform(projected: DataFrame, entity: str) -> DataFrame:
@@ -97,12 +107,14 @@ def conform(projected: DataFrame, entity: str) -> DataFrame:
     widths = schemas.ENTITY_FIELDS[entity]
     out = []
     for c in projected.columns:
+        if c == "is_active_number":
+            continue
         w = widths.get(c)
         if w is not None:
             out.append(C.cut(c, w).alias(c))
         elif entity == "clients" and c == "is_active":
-            out.append(bit_value(F.col(c)).alias("is_active"))
-            out.append(bad_bit(F.col(c)).alias("bad_bit"))
+            out.append(bit_value(F.col(c), F.col("is_active_number")).alias("is_active"))
+            out.append(bad_bit(F.col(c), F.col("is_active_number")).alias("bad_bit"))
         else:
             out.append(F.col(c))
     return projected.select(*out)
@@ -119,8 +131,7 @@ def record_reason(entity: str) -> Column:
         F.col("id").isNotNull() & ~C.is_uuid(F.col("id")), F.lit("bad_uuid")
     )
     if entity == "clients":
-        active = F.when(F.col("is_active_kind").isNull(), F.lit("true")).otherwise(F.col("is_active"))
-        reason = reason.when(bad_bit(active), F.lit("bad_bit"))
+        reason = reason.when(bad_bit(_active(), _is_number()), F.lit("bad_bit"))
     if entity == "atms":
         code = C.cut("internal_code", 50)
         owner_from_code = C.lenient_int(C.cut("client_code", 50))
@@ -169,8 +180,7 @@ def prepared_records(feed: DataFrame, entity: str, batch_size: int = schemas.DEF
         if w is not None:
             out.append(C.cut(f, w).alias(f))
         elif entity == "clients" and f == "is_active":
-            active = F.when(F.col("is_active_kind").isNull(), F.lit("true")).otherwise(F.col("is_active"))
-            out.append(bit_value(active).alias("is_active"))
+            out.append(bit_value(_active(), _is_number()).alias("is_active"))
         else:
             out.append(F.col(f))
     return parsed.select(*out)

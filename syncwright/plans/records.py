@@ -47,7 +47,7 @@ def conformed(spark, tables_dir, entity) -> DataFrame:
 
 def project_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client upsert parameters as text; an absent is_active reads 'true'."""
-    return projected(spark, tables_dir, "clients")
+    return projected(spark, tables_dir, "clients").drop("is_active_number")
 
 
 def project_points(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from syncwright.operators import records as R
 from syncwright.operators import sites as S
 from syncwright.operators.lookups import checked_broadcast, lookup_table, resolve_name
 from syncwright.plans.records import conformed, match_clients, parsed
+from syncwright.session import work_dir
+from syncwright.sinks.versioned import write_version
 from syncwright.sources.tables import read_feed, read_table
 
 KEY_FIELD = {"clients": "client_code", "points": "code", "atms": "internal_code"}
@@ -374,7 +376,8 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.00
     """HyperLogLog++ estimate of distinct keys per snapshot (partial aggregates merge across tasks)."""
     out = None
     for e in schemas.ENTITIES:
-        p = parsed(spark, tables_dir, e).where("is_object")
+        # Records that are no objects have no key; a snapshot of nothing else has 0.
+        p = parsed(spark, tables_dir, e)
         key = feed_key(e, cut(KEY_FIELD[e], 50))
         part = p.groupBy("snapshot_id").agg(F.approx_count_distinct(key, rsd).cast("double").alias("approx_keys")).withColumn("entity", F.lit(e))
         out = part if out is None else out.unionByName(part)
@@ -399,10 +402,12 @@ def approx_top_owners(spark: SparkSession, tables_dir: str, min_share: float = 0
 # ------------------------------------------------------------------------ logs
 
 
-def mask_sync_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sync log with client codes and tax ids masked."""
+def mask_sync_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sync log with client codes and tax ids masked as a new table, and read it back."""
     log = read_table(spark, tables_dir, "sync_log")
-    return log.select("log_id", "logged_at", "level", "logger", mask_sensitive("message").alias("message"))
+    masked = log.select("log_id", "logged_at", "level", "logger", mask_sensitive("message").alias("message"))
+    path = write_version(masked, f"{work_dir(spark, out_dir)}/masked_sync_log")
+    return spark.read.schema(masked.schema).parquet(path)
 
 
 def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

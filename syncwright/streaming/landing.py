@@ -4,9 +4,9 @@ Each micro-batch's rows go to ``<landing>/entity=<e>/batch=<id>``, overwriting
 that one folder. A replayed micro-batch (same id, same rows after a restart
 from the checkpoint) rewrites the same folder, so rows are never landed twice,
 and the streaming checkpoint records which input files were consumed, so none
-is lost. Views over the landing (the synced tables, the monitors) are
-recomputed from the landed rows after each micro-batch, which makes them
-independent of how rows were split into micro-batches or replayed.
+is lost. Views over the landing (the synced tables, the monitors) follow from
+the landed rows after each micro-batch, which makes them independent of how
+rows were split into micro-batches or replayed.
 """
 
 from __future__ import annotations
@@ -43,6 +43,11 @@ def feeds_stream(spark: SparkSession, feed_dir: str, entities=schemas.ENTITIES)
     return out
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def read_landed(spark: SparkSession, landing_dir: str, entity: str) -> DataFrame:
     """All landed rows of one entity, as a feed table."""
     path = f"{landing_dir.rstrip('/')}/entity={entity}"

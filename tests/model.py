@@ -14,7 +14,6 @@ UUID = re.compile(
     r"^(\{[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\}"
     r"|[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12})$"
 )
-NUMBER = re.compile(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
 FIELDS = {
     "clients": ["id", "client_code", "business_name", "commercial_name", "identification_type",
                 "tax_identification", "client_type", "acronym", "is_active"],
@@ -53,17 +52,16 @@ def text(v):
     return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
-def bit(t):
-    if t is None:
-        return None
-    low = t.strip(" ").lower()
-    if low == "true":
-        return True
-    if low == "false":
-        return False
-    if NUMBER.match(t):
-        return float(t) != 0
-    return None
+def bit(v):
+    """Bit of a JSON value; "bad" for what doesn't convert."""
+    if v is None or isinstance(v, bool):
+        return v
+    if isinstance(v, str):
+        if v.lower() in ("true", "false"):
+            return v.lower() == "true"
+        if not re.fullmatch(r"[+-]?[0-9]+", v):
+            return "bad"
+    return float(v) != 0
 
 
 def parse(entity, raw):
@@ -84,10 +82,10 @@ def parse(entity, raw):
             t = t[: WIDTHS[name]]
         f[name] = t
     if entity == "clients":
-        f["is_active_raw"] = "true" if "is_active" not in obj else f["is_active"]
+        f["active"] = bit(obj.get("is_active", True))
     if f["id"] is not None and not UUID.match(f["id"]):
         return f, "bad_uuid"
-    if entity == "clients" and f["is_active_raw"] is not None and bit(f["is_active_raw"]) is None:
+    if entity == "clients" and f["active"] == "bad":
         return f, "bad_bit"
     if entity == "atms":
         code = f["internal_code"]
@@ -212,7 +210,7 @@ class Clients:
             "NombreCliente": f["commercial_name"], "RazonSocial": f["business_name"],
             "SiglasCliente": None if f["acronym"] is None else f["acronym"][:5],
             "TipoDocumento": 2 if f["identification_type"] is not None and ident == "CC" else 1,
-            "NumeroDocumento": doc, "TipoCliente": 1, "Estado": bit(f["is_active_raw"]),
+            "NumeroDocumento": doc, "TipoCliente": 1, "Estado": f["active"],
         }
         if target is not None:
             self.rows[target].update(vals)

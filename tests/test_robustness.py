@@ -2,13 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from syncwright.functions.columns import match_key
 from syncwright.operators.clients import scoped_components
-from syncwright.operators.records import parse_records
+from syncwright.operators.records import conform, flag_rejects, parse_records, project
 from syncwright.operators.sites import settled_effects
-from syncwright.plans import jobs, similarity
+from syncwright.plans import jobs, reports, similarity
 from syncwright.sources.catalogs import classify_catalogs, explode_elements
 from syncwright.streaming.jobs import mask_log_stream
 from tests.conftest import data_dir
@@ -66,8 +67,22 @@ def test_one_table_failing_leaves_the_other(spark, out_dir, monkeypatch):
         raise RuntimeError("no clients today")
 
     monkeypatch.setattr(jobs.P, "sync_clients", fail)
-    paths = jobs.run_sync(spark, data_dir("odd"), out_dir, None, dt.date(2026, 4, 1))
-    assert "sites" in paths and "clients" not in paths
+    with pytest.raises(jobs.TablesNotSynced, match="clients") as raised:
+        jobs.run_sync(spark, data_dir("odd"), out_dir, None, dt.date(2026, 4, 1))
+    assert "sites" in raised.value.paths and "clients" not in raised.value.paths
+    assert jobs.committed_tables(spark, out_dir)["sites"] == raised.value.paths["sites"]
+
+
+def test_a_failing_site_sync_is_not_hidden(spark, out_dir, monkeypatch):
+    def fail(*args):
+        raise RuntimeError("no sites today")
+
+    first = jobs.run_sync(spark, data_dir("odd"), out_dir, ["points"], dt.date(2026, 4, 1))
+    monkeypatch.setattr(jobs.P, "sync_sites", fail)
+    with pytest.raises(jobs.TablesNotSynced, match="sites"):
+        jobs.sync_cycle(spark, data_dir("odd"), out_dir)
+    now = jobs.committed_tables(spark, out_dir)
+    assert now["sites"] == first["sites"] and "clients" in now
 
 
 def test_streams_read_tables_stored_as_folders(spark, out_dir):
@@ -85,3 +100,29 @@ def test_all_feed_records_are_compared_by_name(spark, monkeypatch):
     monkeypatch.setattr(similarity, "conformed", lambda *_: rows)
     found = similarity.near_duplicate_clients(spark, data_dir("odd")).where("cluster LIKE 'zyqqa%'").collect()
     assert sorted(r.document for r in found) == [901, 902, 904, 906]
+
+
+def test_active_flags_convert_by_their_kind(spark):
+    values = {
+        "true": True, '"TRUE"': True, '"false"': False, "null": None, "0": False, "1.5": True, "1e3": True, '"1"': True, '"+0"': False,
+        '"1.5"': "bad", '"1e3"': "bad", '" 1 "': "bad", '" true "': "bad", '"yes"': "bad",
+    }
+    rows = [(1, i, f'{{"is_active": {v}}}') for i, v in enumerate(values)]
+    parsed = parse_records(spark.createDataFrame(rows, "snapshot_id long, ord long, record string"), "clients")
+    flags = {r.ord: r.reject_reason for r in flag_rejects(parsed, "clients").collect()}
+    bits = {r.ord: "bad" if r.bad_bit else r.is_active for r in conform(project(parsed, "clients"), "clients").collect()}
+    assert [flags[i] == "bad_bit" for i in range(len(values))] == [v == "bad" for v in values.values()]
+    assert [bits[i] for i in range(len(values))] == list(values.values())
+
+
+def test_masked_log_is_written(spark, out_dir):
+    masked = reports.mask_sync_log(spark, data_dir("odd"), out_dir)
+    assert masked.inputFiles()[0].split("version=")[0].endswith("/masked_sync_log/")
+    assert masked.count() == spark.read.parquet(f"{data_dir('odd')}/sync_log.parquet").count()
+
+
+def test_snapshots_without_objects_have_no_keys(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, 0, "null"), (1, 1, "[]"), (2, 0, '{"code": "1-a"}')], "snapshot_id long, ord long, record string")
+    monkeypatch.setattr(reports, "parsed", lambda spark, tables_dir, entity: parse_records(rows, entity))
+    found = reports.approx_distinct_keys(spark, "").where("entity = 'points'").collect()
+    assert sorted((r.snapshot_id, r.approx_keys) for r in found) == [(1, 0.0), (2, 1.0)]
