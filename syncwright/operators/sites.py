@@ -256,6 +256,17 @@ def number_new_sites(new: DataFrame, sites: DataFrame, scope: list[str]) -> Data
     return numbered.unionByName(orphans)
 
 
+def scarce_inserts(touches: DataFrame, sites: DataFrame) -> DataFrame:
+    """Touches that may insert a site of an owner who could run out of numbers, with ``room``,
+    how many the owner has left: seq, entity, snapshot_id, ord, batch_no, match_key, owner, room."""
+    columns = ["seq", "entity", "snapshot_id", "ord", "batch_no", "match_key", "owner"]
+    new = touches.where(F.col("owner").isNotNull()).select(*columns).join(site_keys(sites), "match_key", "left_anti")
+    highest = site_high_water(sites).select(F.col("ClienteId").alias("owner"), "high_water")
+    base = F.coalesce(F.col("high_water").cast("long"), F.col("owner").cast("long") * 10000)
+    wanted = new.groupBy("owner").count().join(highest, "owner", "left").withColumn("room", F.greatest(INT32_MAX - base, F.lit(0)))
+    return new.join(wanted.where("count > room").select("owner", "room"), "owner").select(*columns, "room")
+
+
 def site_effects(touches: DataFrame, sites: DataFrame, scope: list[str]):
     """Folded keys (with presence in ``sites``) and numbered new sites.
 

@@ -32,18 +32,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of the folder with its declared schema."""
+#: Lookups that all installations share.
+SHARED_TABLES = ("branch_dim", "city_dim")
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, installation: str = "") -> DataFrame:
+    """Read one table of the folder with its declared schema.
+
+    Tables of a further installation are stored under its name: ``south_site_master``.
+    """
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    own = installation and name not in SHARED_TABLES
+    return reader.parquet(table_path(tables_dir, f"{installation}_{name}" if own else name))
 
 
-def read_feed(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
+def read_feed(spark: SparkSession, tables_dir: str, entity: str, installation: str = "") -> DataFrame:
     """Landed rows of one catalog: snapshot_id, ord, taken_at, landed_at, source, record."""
-    return read_table(spark, tables_dir, FEED_TABLES[entity])
+    return read_table(spark, tables_dir, FEED_TABLES[entity], installation)
 
 
 def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

@@ -224,8 +224,11 @@ class Clients:
             self.rows[new_id] = vals
 
 
-def run(feed_rows, site_rows, client_rows, branches, cities, mode="abort"):
-    """Sequential sync of all snapshots. Returns (site rows, client rows, rejects)."""
+def run(feed_rows, site_rows, client_rows, branches, cities, mode="abort", after=None):
+    """Sequential sync of all snapshots. Returns (site rows, client rows, rejects).
+
+    ``after(entity, snapshot_id, site rows, clients by Id)`` is called after each snapshot.
+    """
     sites = Sites(site_rows, branches, cities)
     codes = [0] + [r["Id"] for r in client_rows]
     for _, _, recs in snapshots({"clients": feed_rows.get("clients", [])}):
@@ -257,4 +260,6 @@ def run(feed_rows, site_rows, client_rows, branches, cities, mode="abort"):
                         sites.rows = batch_start
                         sites.rebuild()
                     break
+        if after is not None:
+            after(entity, sid, sites.rows, clients.rows)
     return sites.rows, list(clients.rows.values()), rejects
