@@ -52,13 +52,15 @@ def lenient_int(c: Column | str) -> Column:
     )
 
 
-def match_key(c: Column | str) -> Column:
+def match_key(c: Column | str, case_counts: bool = False) -> Column:
     """Key under which codes and names compare: trailing spaces removed, lower case.
 
     Leading spaces and accents still count. NULL stays NULL. Every character maps to one
     character, whatever stands around it; the two that ``lower`` treats otherwise go first.
+    With ``case_counts`` the case is kept, as a database with a binary collation compares.
     """
-    return F.lower(F.translate(F.rtrim(_col(c)), "İΣ", "iσ"))
+    trimmed = F.rtrim(_col(c))
+    return trimmed if case_counts else F.lower(F.translate(trimmed, "İΣ", "iσ"))
 
 
 def cut(c: Column | str, width: int) -> Column:

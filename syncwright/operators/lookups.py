@@ -17,11 +17,11 @@ from syncwright.functions.columns import match_key
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def lookup_table(dim: DataFrame, name_col: str, id_col: str = "Id") -> DataFrame:
+def lookup_table(dim: DataFrame, name_col: str, id_col: str = "Id", case_counts: bool = False) -> DataFrame:
     """One row per match key of the non-NULL names: key, lowest id, number of rows."""
     return (
         dim.where(F.col(name_col).isNotNull())
-        .groupBy(match_key(name_col).alias("match_key"))
+        .groupBy(match_key(name_col, case_counts).alias("match_key"))
         .agg(F.min(id_col).alias("id"), F.count(F.lit(1)).alias("names"))
     )
 
