@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 from syncwright import schemas
 from syncwright.functions.columns import mask_sensitive
-from syncwright.operators import records as R
 from syncwright.plans.jobs import TABLE_ENTITIES, apply_feeds, committed_tables
 from syncwright.session import work_dir
-from syncwright.sinks.versioned import read_current, write_version
 from syncwright.sources.tables import read_table
 from syncwright.streaming import landing as L
 
@@ -158,66 +156,3 @@ def mask_log_stream(
         return q
     q.awaitTermination()
     return spark.read.schema(schemas.SYNC_LOG_SCHEMA).parquet(sink)
-
-
-def landing_summary(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Per entity and snapshot: landed rows, distinct records, repeats, first/last landing, late records."""
-    out = None
-    for e, f in feeds.items():
-        per_rec = f.groupBy("snapshot_id", "ord").agg(F.min("landed_at").alias("first_at"), F.count(F.lit(1)).alias("copies"))
-        meta = f.groupBy("snapshot_id").agg(
-            F.min("taken_at").alias("taken_at"), F.min("source").alias("source"),
-            F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"),
-        )
-        from pyspark.sql import Window
-
-        w = Window.partitionBy("source").orderBy("taken_at", "snapshot_id")
-        meta = meta.withColumn("next_taken_at", F.lead("taken_at").over(w))
-        j = per_rec.join(meta.select("snapshot_id", "next_taken_at"), "snapshot_id")
-        counts = j.groupBy("snapshot_id").agg(
-            F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("first_at") > F.col("next_taken_at"), 1)).alias("late"),
-        )
-        part = counts.join(meta, "snapshot_id").select(
-            F.lit(e).alias("entity"), "snapshot_id", F.col("rows").cast("long"), "records",
-            (F.col("rows") - F.col("records")).cast("long").alias("repeats"), "first_landed", "last_landed", "late",
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def reject_counts(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Per entity, snapshot and reason: failing records (target-independent reasons) and first ord."""
-    out = None
-    for e, f in feeds.items():
-        p = R.prepared_records(f, e).where(F.col("reason").isNotNull())
-        part = p.groupBy("snapshot_id", F.col("reason").alias("reject_reason")).agg(
-            F.countDistinct("ord").alias("records"), F.min("ord").alias("first_ord")
-        ).withColumn("entity", F.lit(e))
-        out = part if out is None else out.unionByName(part)
-    return out.select("entity", "snapshot_id", "reject_reason", "records", "first_ord")
-
-
-def _monitor(spark, tables_dir, out_dir, name, compute, once, interval_seconds):
-    root = stream_dir(spark, tables_dir, out_dir)
-    landing_dir = f"{root}/landing-{name}"
-    checkpoint = f"{root}/stream-checkpoint/{name}"
-
-    def after_batch(batch_id: int) -> None:
-        write_version(compute(L.landed_feeds(spark, landing_dir)), f"{root}/{name}", f"b{batch_id:012d}")
-
-    q = L.start_landing(L.feeds_stream(spark, tables_dir), landing_dir, checkpoint, after_batch, interval_seconds, once)
-    if not once:
-        return q
-    q.awaitTermination()
-    return read_current(spark, f"{root}/{name}")
-
-
-def landing_monitor_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, once: bool = True, interval_seconds: int = 60):
-    """Landing progress of every snapshot, rewritten after each micro-batch."""
-    return _monitor(spark, tables_dir, out_dir, "landing_monitor", landing_summary, once, interval_seconds)
-
-
-def reject_monitor_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, once: bool = True, interval_seconds: int = 60):
-    """Failing records per snapshot and reason, rewritten after each micro-batch."""
-    return _monitor(spark, tables_dir, out_dir, "reject_monitor", reject_counts, once, interval_seconds)

@@ -4,9 +4,8 @@ Each micro-batch's rows go to ``<landing>/entity=<e>/batch=<id>``, overwriting
 that one folder. A replayed micro-batch (same id, same rows after a restart
 from the checkpoint) rewrites the same folder, so rows are never landed twice,
 and the streaming checkpoint records which input files were consumed, so none
-is lost. Views over the landing (the synced tables, the monitors) follow from
-the landed rows after each micro-batch, which makes them independent of how
-rows were split into micro-batches or replayed.
+is lost. The synced tables follow from the landed rows after each micro-batch,
+which makes them independent of how rows were split into micro-batches or replayed.
 """
 
 from __future__ import annotations
@@ -59,10 +58,6 @@ def read_landed(spark: SparkSession, landing_dir: str, entity: str) -> DataFrame
         return spark.createDataFrame([], schemas.FEED_SCHEMA)
 
 
-def landed_feeds(spark: SparkSession, landing_dir: str, entities=schemas.ENTITIES) -> dict[str, DataFrame]:
-    return {e: read_landed(spark, landing_dir, e) for e in entities}
-
-
 def land_batch(batch: DataFrame, batch_id: int, landing_dir: str, entities=schemas.ENTITIES) -> None:
     for e in entities:
         rows = batch.where(F.col("entity") == e).drop("entity")
