@@ -256,15 +256,21 @@ def number_new_sites(new: DataFrame, sites: DataFrame, scope: list[str]) -> Data
     return numbered.unionByName(orphans)
 
 
+def scarce_owners(touches: DataFrame, sites: DataFrame) -> DataFrame:
+    """Owners with more touches than numbers left, and their ``room``. Others can't run out,
+    whichever of their touches insert a site; mostly there are none."""
+    highest = site_high_water(sites).select(F.col("ClienteId").alias("owner"), "high_water")
+    base = F.coalesce(F.col("high_water").cast("long"), F.col("owner").cast("long") * 10000)
+    wanted = touches.where(F.col("owner").isNotNull()).groupBy("owner").count().join(highest, "owner", "left")
+    return wanted.withColumn("room", F.greatest(INT32_MAX - base, F.lit(0))).where("count > room").select("owner", "room")
+
+
 def scarce_inserts(touches: DataFrame, sites: DataFrame) -> DataFrame:
     """Touches that may insert a site of an owner who could run out of numbers, with ``room``,
     how many the owner has left: seq, entity, snapshot_id, ord, batch_no, match_key, owner, room."""
     columns = ["seq", "entity", "snapshot_id", "ord", "batch_no", "match_key", "owner"]
-    new = touches.where(F.col("owner").isNotNull()).select(*columns).join(site_keys(sites), "match_key", "left_anti")
-    highest = site_high_water(sites).select(F.col("ClienteId").alias("owner"), "high_water")
-    base = F.coalesce(F.col("high_water").cast("long"), F.col("owner").cast("long") * 10000)
-    wanted = new.groupBy("owner").count().join(highest, "owner", "left").withColumn("room", F.greatest(INT32_MAX - base, F.lit(0)))
-    return new.join(wanted.where("count > room").select("owner", "room"), "owner").select(*columns, "room")
+    scarce = touches.select(*columns).join(scarce_owners(touches, sites), "owner")
+    return scarce.join(site_keys(sites), "match_key", "left_anti").select(*columns, "room")
 
 
 def site_effects(touches: DataFrame, sites: DataFrame, scope: list[str]):
@@ -303,21 +309,28 @@ def settled_effects(touches: DataFrame, sites: DataFrame, scope: list[str]):
 
     Returns (kept touches, folded keys, numbered new sites, failed touches, new sites
     they would have made). A later record of a failed key may name another owner and use
-    up that one's numbers, so this repeats until nothing overflows; each time every
-    overflowing key moves on to its next owner or fails for good.
+    up that one's numbers, so failures are looked for until nothing overflows; each time every
+    overflowing key moves on to its next owner or fails for good. Only codes that an owner
+    short of numbers has touched take part in the search.
     """
-    failed, refused = touches.where(F.lit(False)), None
-    while True:
-        folded, new = site_effects(touches, sites, scope)
-        new = checkpointed(new)
+    record, codes = ["entity", "snapshot_id", "ord"], [*scope, "match_key"]
+    short = touches.join(scarce_owners(touches, sites), "owner", "left_semi").select(*touches.columns)
+    tried = touches.join(short.where("match_key IS NOT NULL").select(*codes).distinct(), codes, "left_semi").select(*touches.columns)
+    tried = checkpointed(tried.unionByName(short.where("match_key IS NULL")))
+    failed, refused = tried.where(F.lit(False)), None
+    while not tried.isEmpty():
+        new = checkpointed(site_effects(tried, sites, scope)[1])
         over = overflowing(new)
         refused = over if refused is None else refused.unionByName(over)
         if over.isEmpty():
-            return touches, folded, new, failed, refused
-        failing = checkpointed(failing_inserts(touches, over, scope))
-        record = ["entity", "snapshot_id", "ord"]
-        touches = checkpointed(touches.join(failing.select(record), record, "left_anti"))
+            break
+        failing = checkpointed(failing_inserts(tried, over, scope))
+        tried = checkpointed(tried.join(failing.select(record), record, "left_anti"))
         failed = failed.unionByName(failing)
+    if refused is not None:
+        touches = touches.join(failed.select(record), record, "left_anti")
+    folded, new = site_effects(touches, sites, scope)
+    return touches, folded, new, failed, new.where(F.lit(False)) if refused is None else refused
 
 
 # ------------------------------------------------------------- table output

@@ -160,11 +160,6 @@ def flag_atm_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_flags(spark, tables_dir, with_overflow: bool = True) -> DataFrame:
-    """(entity, snapshot_id, ord, reject_reason) over the three feeds."""
-    return _all_flags(spark, tables_dir, with_overflow)
-
-
-def _all_flags(spark, tables_dir, with_overflow: bool) -> DataFrame:
     """(entity, snapshot_id, ord, reject_reason) over the three feeds."""
     c = flag_client_rejects(spark, tables_dir).withColumn("entity", F.lit("clients"))
     if with_overflow:
@@ -367,6 +362,6 @@ def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = all_flags(spark, tables_dir).where(F.col("reject_reason").isNotNull())
     return f.groupBy("entity", "snapshot_id", "reject_reason").agg(
-        F.countDistinct("ord").alias("records"), F.min("ord").alias("first_ord")
+        F.count("ord").alias("records"), F.min("ord").alias("first_ord")
     )
 

@@ -34,12 +34,7 @@ def keyed_records(spark: SparkSession, tables_dir: str, entity: str) -> DataFram
     p = R.project(parsed(spark, tables_dir, entity), entity)
     raw = cut(KEY_FIELD[entity], 50)
     fields = list(schemas.ENTITY_FIELDS[entity])
-    meta = read_feed(spark, tables_dir, entity).groupBy("snapshot_id").agg(
-        F.min("taken_at").alias("taken_at"), F.min("source").alias("source")
-    )
-    return p.select("snapshot_id", "ord", *fields, raw.alias("raw_key"), feed_key(entity, raw).alias("key")).join(
-        meta, "snapshot_id"
-    )
+    return p.select("snapshot_id", "ord", *fields, raw.alias("raw_key"), feed_key(entity, raw).alias("key"))
 
 
 def snapshot_order(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
