@@ -24,17 +24,19 @@ COPY_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language the labelled ones teach."""
+    """Drop documents whose text is in no language the labelled ones teach, NULL and empty texts too."""
     return predict_languages(docs, fit_centroids(docs)).where("NOT rejected").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies.
 
-    Documents without a doc_id stay; of rows that repeat a doc_id with the same text one stays.
+    Documents without a doc_id stay, and so do texts without words; of rows that repeat a
+    doc_id with the same text one stays. Where a doc_id has several texts, they go only when
+    all of them are copies.
     """
     groups = group_near_copies(docs, words=COPY_WORDS, percent=COPY_PERCENT).where("doc_id IS NOT NULL")
-    judged = groups.groupBy("doc_id").agg(F.max(F.expr("component_id <> doc_id")).alias("copy"), F.count(F.lit(1)).alias("n"))
+    judged = groups.groupBy("doc_id").agg(F.min(F.expr("component_id <> doc_id")).alias("copy"), F.count(F.lit(1)).alias("n"))
     judged = cut_lineage(judged.where("copy OR n > 1"))
     once = docs.join(judged.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
     again = docs.join(judged.where("NOT copy").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
@@ -42,7 +44,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut strings that earlier documents hold; documents of which nothing is left go."""
+    """Cut strings that earlier documents hold; documents of which nothing is left go;
+    NULL and empty texts stay as they are."""
     cut = remove_repeated_bytes(docs)
     # A cut may fall inside a character; the rest of that character goes too.
     text = F.when(F.col("n_removed") > 0, F.expr("replace(make_valid_utf8(cast(kept AS string)), '�', '')")).otherwise(F.col("row.text"))
@@ -52,17 +55,20 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item; NULL and empty texts hold none."""
     return find_passages(docs, read(spark, tables_dir, "benchmark")).where("n_hit = 0").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of the mix, one row per time a document is taken, with the number of its
-    words to take: all of them but for the last document of a source."""
+    """Documents of the mix, one row per time a document is taken: ``epoch`` counts the times,
+    ``take_words`` is the number of its words to take, all of them but for the last document
+    of a source. These two take the place of columns with the same names. Documents without
+    words are never taken."""
     mixed = mix_sources(docs).where("taken > 0")
     times = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     each = mixed.withColumn("epoch", F.explode(times))
-    return each.select("row.*", "epoch", F.least("size", F.expr("taken - (epoch - 1) * size")).alias("take_words"))
+    given = [F.col(f"row.{c}") for c in docs.columns if c not in ("epoch", "take_words")]
+    return each.select(*given, "epoch", F.least("size", F.expr("taken - (epoch - 1) * size")).alias("take_words"))
 
 
 STAGES = [
