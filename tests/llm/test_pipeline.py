@@ -36,3 +36,23 @@ def test_one_of_near_copies_and_of_repeated_rows_stays(spark, out_dir):
     table = spark.createDataFrame(docs, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_near_copies(spark, table, out_dir).collect()
     assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 1, 3, 4, 5]
+
+
+def test_a_unique_text_is_not_lost_with_a_copy(spark, out_dir):
+    text = "one text that two documents hold word for word"
+    rows = [(1, text), (2, text), (2, "and another one that only this document holds"), (3, text)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), out_dir)
+    assert {tuple(r) for r in kept.collect()} >= {rows[0], rows[2]} and kept.where("doc_id = 3").isEmpty()
+
+
+def test_mix_of_a_table_with_its_own_columns(spark, out_dir):
+    docs = spark.createDataFrame([(i, "some words", "a", "x", "y") for i in range(6)], "doc_id long, text string, source string, epoch string, take_words string")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, out_dir)
+    mixed.write.parquet(f"{out_dir}/mix")
+    assert mixed.columns == ["doc_id", "text", "source", "epoch", "take_words"] and {r.epoch for r in mixed.collect()} <= {1, 2}
+
+
+def test_empty_tables(spark, out_dir):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(out_dir + "/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(out_dir + "/benchmark.parquet")
+    assert corpus_pipeline.run(spark, out_dir).count() == 0
