@@ -13,12 +13,13 @@ end to the start, run by run; then the edits are read off from the start.
 Two passes go over the turns, sorted by conversation. The first sees no text, only a byte for
 each turn, and gives each conversation's edits. The second lets the texts stream by and
 applies them. A conversation's edits and the digest of its text are single values made in
-order, so one task makes them; it holds no more than a few bytes for each turn.
+order, so one task makes them; it holds some 20 bytes for each run of equal turns.
 """
 
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -111,19 +112,19 @@ def cheapest_edits(symbols: bytes) -> tuple[int, str]:
     ``symbols`` has a number for each turn: four times the place of its role in ``ROLES``
     and the number of its fault, 0 for none.
     """
-    steps = []
+    steps = array("H")  # symbol and power of each part of a run, in two bytes
     for symbol, run in groupby(symbols):
         length = sum(1 for _ in run)
-        steps.extend((symbol, k) for k in reversed(range(length.bit_length())) if length >> k & 1)
+        steps.extend(symbol << 6 | k for k in reversed(range(length.bit_length())) if length >> k & 1)
     total, after, follows = 0, AT_END, []
-    for symbol, power in reversed(steps):
+    for step in reversed(steps):
         follows.append(after)
-        low, after = _before(symbol, power, after)
+        low, after = _before(step >> 6, step & 63, after)
         total += low
     total += after[NOTHING]
     state, edits = NOTHING, []
-    for (symbol, power), after in zip(steps, reversed(follows)):
-        chosen, state = _chosen(symbol, power, state, after)
+    for step, after in zip(steps, reversed(follows)):
+        chosen, state = _chosen(step >> 6, step & 63, state, after)
         edits.append(chosen)
     return total, "".join(edits) + "I" * (AT_END[state] // INSERT)
 
