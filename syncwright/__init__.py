@@ -8,7 +8,7 @@ Layers:
 * ``operators``  DataFrame -> DataFrame steps (projection, lookups, folding,
                  numbering, matching, upserts, reports).
 * ``plans``      whole jobs over a table folder: syncs, reports, monitors.
-* ``sinks``      versioned all-or-nothing table writes and JDBC merges.
+* ``sinks``      versioned all-or-nothing table writes.
 * ``streaming``  Structured Streaming versions of the sync and the monitors.
 """
 
