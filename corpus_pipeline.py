@@ -7,6 +7,8 @@ repeats finished work.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from syncwright.llm.languages import fit_centroids, predict_languages
 from syncwright.llm.mixing import mix_sources
 from syncwright.llm.near_copies import group_near_copies
 from syncwright.llm.texts import read
-from syncwright.session import cut_lineage
+from syncwright.session import cut_lineage, settled
 
 #: Documents are near copies when at least this share, in hundredths, of their runs of so many words agree.
 COPY_WORDS = 5
@@ -84,5 +86,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all stages over the documents of a folder of tables."""
     docs = read(spark, tables_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = cut_lineage(stage(spark, docs, tables_dir))
+        docs = settled(spark, partial(stage, spark, docs, tables_dir))
     return STAGES[-1][1](spark, docs, tables_dir)
