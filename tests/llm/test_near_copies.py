@@ -4,7 +4,10 @@ import random
 
 import numpy as np
 
-from syncwright.llm.near_copies import COUNTER_BITS, count_shingles, group_near_copies, page_keys, shingles
+from syncwright.llm import near_copies
+from syncwright.llm.near_copies import (
+    COORDINATES, COUNTER_BITS, Tree, close_points, count_shingles, group_near_copies, page_keys, shingles,
+)
 
 
 def shingle_set(text, n):
@@ -67,3 +70,38 @@ def test_counts_cover_every_document(spark):
 
 def test_empty_table(spark):
     assert group_near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_trees_find_every_close_pair():
+    rnd = np.random.default_rng(9)
+    for n, m in ((1, 1), (3, 40), (100, 257)):
+        sides = []
+        for k in (n, m):
+            points = rnd.poisson(rnd.choice([0.3, 2, 400], (k, 1)), (k, COORDINATES)).astype(np.uint32)
+            points[: k // 2] = points[0] + rnd.integers(0, 2, (k // 2, COORDINATES), dtype=np.uint32)
+            sides.append((points, points.sum(1)))
+        (x, sx), (y, sy) = sides
+        y[: len(y) // 3] = x[0]
+        sy = y.sum(1)
+        shared = np.minimum(x[:, None], y[None]).sum(2)
+        want = set(zip(*np.nonzero(185 * shared >= 85 * (sx[:, None].astype(int) + sy))))
+        i, j = close_points(Tree(x, sx), Tree(y, sy), 85)
+        assert set(zip(i, j)) == want and len(i) == len(want)
+    x = rnd.poisson(3, (90, COORDINATES)).astype(np.uint8)
+    x[::2, :120] = 255  # the largest counts that a byte holds
+    i, j = close_points(Tree(x, x.sum(1)), Tree(x, x.sum(1)), 85)
+    shared, sizes = np.minimum(x[:, None], x[None]).sum(2), x.sum(1).astype(int)
+    assert set(zip(i, j)) == set(zip(*np.nonzero(185 * shared >= 85 * (sizes[:, None] + sizes))))
+
+
+def test_large_pages_are_split_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 5)
+    rnd = random.Random(8)
+    base = [f"w{i}" for i in range(60)]
+    docs = []
+    for i in range(60):  # three families on common pages, one of them linked in a chain
+        words = base[:30] + [f"f{i % 3}x{k}" for k in range(30)]
+        words[30 + rnd.randrange(30)] = f"n{i}"
+        docs.append((i, " ".join(words[: 60 - i % 7])))
+    got = group_near_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=repr) == by_hand(docs, 4, 85)
