@@ -1,21 +1,16 @@
 """Link embeddings that are nearly the same.
 
-Unit vectors with a cosine of at least c lie within a squared distance of 2 - 2c.
-Rotated and cut into blocks, two such vectors must be as close as their share of that
-distance in at least one block, since the shares add up to the whole. So each block is
-joined on its own, by range: the space of its first coordinates is cut into cells, a
-vector lives in one cell per block and visits the cells its range touches. Whoever
-lives or visits in a cell is compared in the block, and what passes is compared in
-full. A pair counts in the first block that brings it together.
-
-Equal vectors are joined first and count as one with a weight. Cells with very many
-visitors are dealt out as pairs of parts, so no task holds more than two parts.
+Vectors of one label are dealt into packs, each a table row that holds a whole matrix.
+Every two packs of a label meet once, in a nested-loop join that reads the packs where
+they lie: nothing is copied for the comparison, so the disk needed grows with the input
+alone. A matrix product in single precision finds the pairs that may be close enough;
+those it can't tell for certain are compared in double precision.
+
+Equal vectors are joined first and count as one with a weight.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,19 +19,14 @@ from pyspark.sql import functions as F
 from syncwright.llm.texts import read
 from syncwright.operators.components import connected_components
 from syncwright.operators.lookups import checked_broadcast
-from syncwright.session import cut_lineage
+from syncwright.session import cut_lineage, settled
 
 MIN_COSINE = 0.98
-BLOCKS = 8
-CELL_COORDINATES = 3
-PART_ROWS = 2048
-PAIRS_AT_ONCE = 100_000
-
-
-def rotation(size: int) -> np.ndarray:
-    """A fixed random rotation, the same in every task."""
-    q, r = np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))
-    return q * np.sign(np.diag(r))
+#: Vectors in a pack; fewer of those that are longer than ``PART_SIZE`` numbers.
+PART_ROWS = 4096
+PART_SIZE = 128
+PAIRS_AT_ONCE = 1 << 20
+PACK = "size int, part int, parts int, ids binary, weights binary, vectors binary"
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -44,81 +34,73 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def _budget(block: np.ndarray, size: int, min_cosine: float) -> float:
-    """Largest squared distance in a block; the small excess covers rounding."""
-    return (2 - 2 * min_cosine) * len(block) / size + 1e-9
-
-
-def _cells(min_cosine: float):
-    """Give each vector its cells: (block, cell, at_home) beside the columns read."""
-
-    def run(frames):
-        for frame in frames:
-            for size, rows in frame.groupby(frame["vector"].map(len)):
-                size //= 8
-                unit = _unit(np.stack([np.frombuffer(v) for v in rows["vector"]])) @ rotation(size)
-                for b, columns in enumerate(np.array_split(np.arange(size), min(BLOCKS, size))):
-                    reach = _budget(columns, size, min_cosine) ** 0.5
-                    x = unit[:, columns[:CELL_COORDINATES]]
-                    side = 4 * reach
-                    home = np.floor(x / side)
-                    steps = [np.floor((x - reach) / side), np.floor((x + reach) / side)]
-                    for corner in itertools.product((0, 1), repeat=x.shape[1]):
-                        cell = np.stack([steps[c][:, i] for i, c in enumerate(corner)], axis=1)
-                        # A range that stays in its cell along a coordinate visits once, not twice.
-                        new = np.all([steps[1][:, i] != steps[0][:, i] for i, c in enumerate(corner) if c] or [np.ones(len(x), bool)], axis=0)
-                        if not new.any():
-                            continue
-                        out = rows[new].copy()
-                        out["block"] = b
-                        out["cell"] = [",".join(map(str, c)) for c in cell[new].astype(int)]
-                        out["at_home"] = (cell == home).all(axis=1)[new]
-                        yield out
-
-    return run
-
-
-def compare(frame: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Links of the vectors at home in a cell with all that are there.
+def pack(frame: pd.DataFrame, kind: str) -> pd.DataFrame:
+    """One row that holds all vectors of ``frame``, by id."""
+    frame = frame.sort_values("id")
+    vectors = np.stack(frame["vector"].to_list()).astype(kind)
+    row = frame[["label", "size", "part", "parts"]].head(1)
+    return row.assign(ids=frame["id"].to_numpy().tobytes(), weights=frame["weight"].to_numpy().tobytes(), vectors=vectors.tobytes())
+
+
+def merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of ``a`` and ``b``, pair by pair; ``root`` holds the first member of each one's group."""
+    while len(a):
+        x, y = root[a], root[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def linked_pairs(x: np.ndarray, y: np.ndarray, min_cosine: float):
+    """Rows of the unit vectors ``x`` and ``y`` with a cosine of at least ``min_cosine``, some at a time."""
+    # No single-precision product of unit vectors is further off than this.
+    doubt = (x.shape[1] + 8) * float(np.finfo(np.float32).eps)
+    single, turned = x.astype(np.float32), y.astype(np.float32).T
+    step = max(1, PAIRS_AT_ONCE // len(y))
+    for start in range(0, len(x), step):
+        cosine = single[start : start + step] @ turned
+        i, j = (cosine >= min_cosine - doubt).nonzero()
+        unsure = np.flatnonzero(cosine[i, j] < min_cosine + doubt)
+        i += start
+        keep = np.ones(len(i), bool)
+        some = max(1, PAIRS_AT_ONCE // x.shape[1])
+        for s in range(0, len(unsure), some):
+            u = unsure[s : s + some]
+            keep[u] = (x[i[u]] * y[j[u]]).sum(axis=1) >= min_cosine
+        yield i[keep], j[keep]
+
+
+def compare(row, kind: str, min_cosine: float) -> pd.DataFrame:
+    """Links between two packs, or inside one if the other is missing.
 
     Returns (id, links, other): the weight of the linked vectors, and one edge of a
     forest that links whatever the pairs link.
     """
-    vectors = np.stack([np.frombuffer(v) for v in frame["vector"]])
-    unit, size = _unit(vectors), vectors.shape[1]
-    turned, block = unit @ rotation(size), int(frame["block"].iloc[0])
-    ids, weight = frame["id"].to_numpy(), frame["weight"].to_numpy()
-    home, guest = np.flatnonzero(frame["is_home"]), np.flatnonzero(frame["is_guest"])
-    columns = np.array_split(np.arange(size), min(BLOCKS, size))
-    links = np.zeros(len(frame), np.int64)
-    a = b = np.zeros(0, np.int64)
-    if len(home) and len(guest):
-        x, y = turned[home][:, columns[block]], turned[guest][:, columns[block]]
-        near = (x**2).sum(1)[:, None] + (y**2).sum(1) - 2 * x @ y.T <= _budget(columns[block], size, min_cosine) + 1e-9
-        i, j = near.nonzero()
-        i, j = home[i], guest[j]
-        kept = []
-        for s in range(0, len(i), PAIRS_AT_ONCE):
-            p, q = i[s : s + PAIRS_AT_ONCE], j[s : s + PAIRS_AT_ONCE]
-            linked = (ids[p] != ids[q]) & ((unit[p] * unit[q]).sum(axis=1) >= min_cosine)
-            p, q = p[linked], q[linked]
-            apart = (turned[p] - turned[q]) ** 2
-            first = np.full(len(p), -1)
-            for k, c in reversed(list(enumerate(columns))):
-                first[apart[:, c].sum(axis=1) <= _budget(c, size, min_cosine)] = k
-            kept.append((p[first == block], q[first == block]))
-        a, b = (np.concatenate([k[n] for k in kept]) if kept else a for n in (0, 1))
-        np.add.at(links, a, weight[b])
-    root = ids.copy()
-    while True:
-        low = np.minimum(root[a], root[b])
-        was = root.copy()
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
-        if (was == root).all():
-            break
-    told = (links > 0) | (root != ids)
-    return pd.DataFrame({"id": ids[told], "links": links[told], "other": root[told]})
+    def unpack(ids, weights, vectors):
+        return np.frombuffer(ids, np.int64), np.frombuffer(weights, np.int64), _unit(np.frombuffer(vectors, kind).reshape(-1, row.size).astype(float))
+
+    ids, weights, x = unpack(row.ids, row.weights, row.vectors)
+    alone, n = row.other_ids is None, len(ids)
+    y = x
+    if not alone:
+        other_ids, other_weights, y = unpack(row.other_ids, row.other_weights, row.other_vectors)
+        ids, weights = np.concatenate([ids, other_ids]), np.concatenate([weights, other_weights])
+    links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for i, j in linked_pairs(x, y, min_cosine):
+        if alone:
+            i, j = i[i < j], j[i < j]
+        else:
+            j = j + n
+        np.add.at(links, i, weights[j])
+        np.add.at(links, j, weights[i])
+        merge(root, i, j)
+    # Groups go by their smallest id, which may lie in either pack.
+    lowest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, root, ids)
+    told = links > 0
+    return pd.DataFrame({"id": ids[told], "links": links[told], "other": lowest[root][told]})
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -130,48 +112,43 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     that are NULL, empty, zero or hold a NULL or non-finite number, link with nothing.
     Vectors of different lengths are never linked.
     """
-    e = F.col("embedding").cast("array<double>")
+    kind = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    e = F.col("embedding").cast(f"array<{kind}>")
     fit = F.forall(e, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(e, lambda x: x != 0)
     usable = F.coalesce(fit, F.lit(False)) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     v = vectors.select("vec_id", "label", F.when(usable, e).alias("vector"))
-    same = v.where("vector IS NOT NULL").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight"))
-
-    def as_bytes(frames):
+    # Equal vectors share a digest, which is shorter to send than they are.
+    v = v.withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256)))
+    fitting = v.where("vector IS NOT NULL").withColumn("size", F.size("vector"))
+    members = [F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight")]
+
+    numbers = F.count(F.lit(1)) * F.greatest(F.lit(1), F.col("size") / PART_SIZE)
+    parts = fitting.groupBy("label", "size").agg(F.ceil(numbers / PART_ROWS).cast("int").alias("parts"))
+    dealt = fitting.groupBy("label", "size", "vector").agg(*members).join(checked_broadcast(parts), ["label", "size"])
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("vector"), "parts").cast("int"))
+    label = f"label {vectors.schema['label'].dataType.simpleString()}"
+    packs = cut_lineage(dealt.groupBy("label", "size", "part").applyInPandas(lambda frame: pack(frame, kind), f"{label}, {PACK}"))
+    many = packs.where("parts > 1")
+    others = many.select(*[F.col(c).alias(f"other_{c}") for c in many.columns]).hint("shuffle_replicate_nl")
+    met = many.join(others, (F.col("label") == F.col("other_label")) & (F.col("size") == F.col("other_size")) & (F.col("part") < F.col("other_part")))
+    met = met.unionByName(packs, allowMissingColumns=True)
+
+    def compare_all(frames):
         for frame in frames:
-            frame["vector"] = [np.asarray(x, float).tobytes() for x in frame["vector"]]
-            yield frame
-
-    classes = cut_lineage(same.select("id", "label", "weight", "vector"))
-    columns = f"id long, label {classes.schema['label'].dataType.simpleString()}, weight long, vector binary"
-    flat = classes.mapInPandas(as_bytes, columns)
-    cells = cut_lineage(flat.mapInPandas(_cells(min_cosine), columns + ", block int, cell string, at_home boolean"))
-    key = ["label", F.octet_length("vector").alias("bytes"), "block", "cell"]
-    names = ["label", "bytes", "block", "cell"]
-    parts = cells.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"), F.max("at_home").alias("lived"))
-    dealt = cells.select("*", key[1]).join(checked_broadcast(cut_lineage(parts.where("lived"))), names)
-    # Part i of those at home meets every part j of the visitors.
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    others = F.sequence(F.lit(0), F.col("parts") - 1)
-    places = F.array_union(
-        F.transform(others, lambda i: F.struct(i.alias("i"), own.alias("j"))),
-        F.when(F.col("at_home"), F.transform(others, lambda j: F.struct(own.alias("i"), j.alias("j")))).otherwise(F.array()),
-    )
-    dealt = dealt.withColumn("own", own).withColumn("place", F.explode(places))
-    dealt = dealt.withColumn("is_guest", F.col("place.j") == F.col("own")).withColumn("is_home", F.col("at_home") & (F.col("place.i") == F.col("own")))
-    found = dealt.select("id", "weight", "vector", *names, "place", "is_home", "is_guest").groupBy(*names, "place").applyInPandas(
-        lambda frame: compare(frame, min_cosine), "id long, links long, other long"
-    )
-    found = cut_lineage(found)
+            for row in frame.itertuples():
+                yield compare(row, kind, min_cosine)
+
+    sides = ["ids", "weights", "vectors"]
+    found = cut_lineage(met.select("size", *sides, *[f"other_{c}" for c in sides]).mapInPandas(compare_all, "id long, links long, other long"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
-    links = found.groupBy("id").agg(F.sum("links").alias("links")).join(
-        groups.withColumnRenamed("node", "id"), "id", "full"
-    )
+    links = found.groupBy("id").agg(F.sum("links").alias("links")).join(groups.withColumnRenamed("node", "id"), "id")
     # Written as a table, so that Spark can split the join where one vector has very many copies.
+    classes = fitting.groupBy("label", "digest").agg(*members)
     linked = cut_lineage(classes.join(links, "id", "left").select(
-        F.col("label").alias("_label"), F.col("vector").alias("_vector"),
+        F.col("label").alias("_label"), F.col("digest").alias("_digest"),
         (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component"),
     ))
-    joined = v.join(linked, (v["label"] == linked["_label"]) & (v["vector"] == linked["_vector"]), "left")
+    joined = v.drop("vector").join(linked, (v["label"] == linked["_label"]) & (v["digest"] == linked["_digest"]), "left")
     component = F.coalesce("component", "vec_id")
     return joined.select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
@@ -181,4 +158,4 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
 
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of nearly equal embeddings."""
-    return link_vectors(read(spark, tables_dir, "embeddings"))
+    return settled(spark, lambda: link_vectors(read(spark, tables_dir, "embeddings")))

@@ -1,6 +1,7 @@
 """Links between vectors against a comparison of all pairs."""
 
 import math
+import os
 
 import numpy as np
 
@@ -52,3 +53,15 @@ def test_single_vectors_and_small_batches(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert sorted(((r.vec_id, r.n_links, r.component_id) for r in found), key=repr) == by_hand(rows, vectors.MIN_COSINE)
+
+
+def test_steps_hold_each_vector_once(spark, monkeypatch):
+    rnd = np.random.default_rng(9)
+    rows = [(i, rnd.normal(size=64).tolist(), i % 2) for i in range(2000)]
+    steps, real = [], vectors.cut_lineage
+    monkeypatch.setattr(vectors, "cut_lineage", lambda df: steps.append(real(df)) or steps[-1])
+    monkeypatch.setattr(vectors, "PART_ROWS", 200)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert vectors.link_vectors(table).count() == len(rows)
+    written = sum(os.path.getsize(f.removeprefix("file://")) for step in steps for f in step.inputFiles())
+    assert written < 2 * len(rows) * 64 * 4
