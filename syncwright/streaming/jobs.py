@@ -146,7 +146,7 @@ def mask_log_stream(
     checkpoint = checkpoint or f"{root}/stream-checkpoint/masked_log"
     stream = (
         spark.readStream.schema(schemas.SYNC_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", L.MICRO_BATCH)
         .parquet(f"{tables_dir.rstrip('/')}/sync_log*")
         .select("log_id", "logged_at", "level", "logger", mask_sensitive("message").alias("message"))
     )

@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 from syncwright import schemas
 from syncwright.sources.tables import FEED_TABLES
 
+#: How many bytes of each feed a micro-batch reads at most. Every micro-batch has a cost of its own,
+#: however few rows it brings, so a backlog of many files is read together.
+MICRO_BATCH = 16 << 30
 LANDED_COLUMNS = ["entity", "snapshot_id", "ord", "taken_at", "landed_at", "source", "record"]
 
 
-def feed_stream(spark: SparkSession, feed_dir: str, entity: str, table: str | None = None, max_files: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, feed_dir: str, entity: str, table: str | None = None) -> DataFrame:
     """Stream the landed rows of one feed: Parquet files, or folders of them, named after it."""
     name = table or FEED_TABLES[entity]
     return (
         spark.readStream.schema(schemas.FEED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxBytesPerTrigger", MICRO_BATCH)
         .parquet(f"{feed_dir.rstrip('/')}/{name}*")
         .withColumn("entity", F.lit(entity))
         .select(*LANDED_COLUMNS)
