@@ -16,10 +16,6 @@ from syncwright.operators import records as R
 from syncwright.streaming import landing as L
 from syncwright.streaming.jobs import stream_dir
 
-#: Rows of a snapshot that landed together.
-MOMENT = ["entity", "source", "snapshot_id", "taken_at", "landed_at"]
-
-
 def keep_counts(counts: DataFrame, root: str, name: str, once: bool, interval_seconds: int):
     """Start the streaming aggregate ``counts``; each micro-batch writes the rows it changed."""
 
@@ -33,24 +29,26 @@ def keep_counts(counts: DataFrame, root: str, name: str, once: bool, interval_se
 
 
 def landing_counts(feeds: DataFrame) -> DataFrame:
-    """Rows and distinct records of each landing moment, of a stream of landed rows."""
-    rows = feeds.select(*MOMENT, F.lit(1).alias("row"), F.lit(0).alias("record"))
-    first = feeds.select(*MOMENT, "ord").dropDuplicates(["entity", "snapshot_id", "ord"])
-    both = rows.unionByName(first.select(*MOMENT, F.lit(0).alias("row"), F.lit(1).alias("record")))
-    return both.groupBy(*MOMENT).agg(F.sum("row").alias("rows"), F.sum("record").alias("records"))
+    """How often each record of a stream of landed rows came, and its first and last landing."""
+    return feeds.groupBy("entity", "source", "snapshot_id", "taken_at", "ord").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")
+    )
 
 
 def landing_progress(spark: SparkSession, location: str) -> DataFrame:
     """Per snapshot, from the counts at ``location``: landed rows, distinct records, repeats,
     first and last landing, and records that came after the next snapshot was taken."""
-    moments = spark.read.parquet(location).groupBy(*MOMENT).agg(F.max("rows").alias("rows"), F.max("records").alias("records"))
-    snapshots = moments.select("entity", "source", "snapshot_id", "taken_at").distinct()
+    counts = spark.read.parquet(location)
+    snapshots = counts.select("entity", "source", "snapshot_id", "taken_at").distinct()
     order = Window.partitionBy("entity", "source").orderBy("taken_at", "snapshot_id")
     following = snapshots.select("entity", "snapshot_id", F.lead("taken_at").over(order).alias("next_taken_at"))
-    late = F.when(F.col("landed_at") > F.col("next_taken_at"), F.col("records")).otherwise(0)
-    return moments.join(following, ["entity", "snapshot_id"]).groupBy("entity", "snapshot_id").agg(
-        F.sum("rows").alias("rows"), F.sum("records").alias("records"), (F.sum("rows") - F.sum("records")).alias("repeats"),
-        F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"), F.sum(late).alias("late"),
+    records = counts.groupBy("entity", "snapshot_id", "ord").agg(
+        F.max("rows").alias("rows"), F.min("first_landed").alias("first_landed"), F.max("last_landed").alias("last_landed")
+    )
+    late = F.count(F.when(F.col("first_landed") > F.col("next_taken_at"), 1))
+    return records.join(F.broadcast(following), ["entity", "snapshot_id"]).groupBy("entity", "snapshot_id").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("records"), (F.sum("rows") - F.count(F.lit(1))).alias("repeats"),
+        F.min("first_landed").alias("first_landed"), F.max("last_landed").alias("last_landed"), late.alias("late"),
     )
 
 
@@ -60,11 +58,11 @@ def landing_monitor_stream(
     """Follow the landing of every snapshot. With ``once`` what is there is read and the
     progress returned; else the running query, whose counts ``landing_progress`` reads."""
     root = stream_dir(spark, tables_dir, out_dir)
-    query = keep_counts(landing_counts(L.feeds_stream(spark, tables_dir)), root, "landing_monitor", once, interval_seconds)
+    query = keep_counts(landing_counts(L.feeds_stream(spark, tables_dir)), root, "landing_records", once, interval_seconds)
     if not once:
         return query
     query.awaitTermination()
-    return landing_progress(spark, f"{root}/landing_monitor")
+    return landing_progress(spark, f"{root}/landing_records")
 
 
 def reject_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -90,8 +88,8 @@ def reject_monitor_stream(
 ):
     """Count failing records per snapshot and reason as they land; see ``landing_monitor_stream``."""
     root = stream_dir(spark, tables_dir, out_dir)
-    query = keep_counts(reject_counts(spark, tables_dir), root, "reject_monitor", once, interval_seconds)
+    query = keep_counts(reject_counts(spark, tables_dir), root, "failing_records", once, interval_seconds)
     if not once:
         return query
     query.awaitTermination()
-    return rejects_so_far(spark, f"{root}/reject_monitor")
+    return rejects_so_far(spark, f"{root}/failing_records")

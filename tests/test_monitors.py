@@ -1,12 +1,15 @@
 """Monitors of landing feeds equal batch counts, over several starts and repeated rows."""
 
+import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import functions as F
 
 from syncwright.plans import records, reports
 from syncwright.sources.tables import FEED_TABLES
+from syncwright.streaming.jobs import sync_stream
 from syncwright.streaming.monitors import landing_monitor_stream, reject_monitor_stream
 from tests.conftest import data_dir
 
@@ -35,3 +38,25 @@ def test_counts_over_restarts(spark, out_dir):
     failing = records.reject_summary(spark, path).where("reject_reason <> 'code_overflow'")
     columns = ["entity", "snapshot_id", "reject_reason", "records", "first_ord"]
     assert sorted(map(tuple, rejects)) == sorted(map(tuple, failing.select(*columns).collect()))
+
+
+def test_backlog_is_read_together(spark, out_dir):
+    path, feeds = data_dir("sf0.001"), f"{out_dir}/feeds"
+    for table in FEED_TABLES.values():
+        spark.read.parquet(f"{path}/{table}.parquet").repartition(4).write.parquet(f"{feeds}/{table}.parquet")
+    landing_monitor_stream(spark, feeds, f"{out_dir}/out")
+    reject_monitor_stream(spark, feeds, f"{out_dir}/out")
+    sync_stream(spark, path, f"{out_dir}/out", feeds)
+    for query in ("landing_records", "failing_records", "sync"):
+        assert len(list(Path(f"{out_dir}/out/stream-checkpoint/{query}/commits").glob("[0-9]*"))) == 1, query
+
+
+def test_first_landing_decides_what_is_late(spark, out_dir):
+    # Made-up landings: the second copy of record 0 comes after the next snapshot, record 1 only then.
+    day = lambda n: dt.datetime(2026, 1, n)
+    rows = [(1, 0, day(1), day(5), "a", "{}"), (1, 0, day(1), day(1), "a", "{}"), (1, 1, day(1), day(5), "a", "{}"), (2, 0, day(3), day(3), "a", "{}")]
+    for table in FEED_TABLES.values():
+        columns = "snapshot_id long, ord long, taken_at timestamp, landed_at timestamp, source string, record string"
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{out_dir}/{table}.parquet")
+    found = landing_monitor_stream(spark, out_dir, f"{out_dir}/out").where("entity = 'points'")
+    assert sorted((r.snapshot_id, r.rows, r.records, r.repeats, r.late) for r in found.collect()) == [(1, 3, 2, 1, 1), (2, 1, 1, 0, 0)]
