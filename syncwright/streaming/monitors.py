@@ -70,10 +70,11 @@ def reject_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     again is known from the state and counts once."""
     out = None
     for entity in schemas.ENTITIES:
-        feed = L.feed_stream(spark, feed_dir, entity).drop("entity")
-        failing = R.prepared_records(feed, entity).where("reason IS NOT NULL").select("entity", "snapshot_id", "ord", "reason")
+        parsed = R.parse_records(L.feed_stream(spark, feed_dir, entity), entity)
+        failing = parsed.select("entity", "snapshot_id", "ord", R.record_reason(entity).alias("reject_reason")).where("reject_reason IS NOT NULL")
         out = failing if out is None else out.unionByName(failing)
-    return out.groupBy("entity", "snapshot_id", F.col("reason").alias("reject_reason")).agg(
+    # Only failing records are kept in the state, to know them when they land again.
+    return out.dropDuplicates(["entity", "snapshot_id", "ord"]).groupBy("entity", "snapshot_id", "reject_reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("ord").alias("first_ord")
     )
 
