@@ -42,6 +42,8 @@ LEADERS = 32
 #: Entries in a block, about, and in a leaf of its tree.
 BLOCK = 1024
 LEAF = 16
+#: Pairs that a task holds back to tell each once.
+HELD_PAIRS = 1 << 20
 #: The table of counts has 2**COUNTER_BITS places, sent in PARTS; one task adds up FAN_IN of them.
 COUNTER_BITS = 20
 PARTS = 16
@@ -181,6 +183,17 @@ def follow(entries: np.ndarray, points: np.ndarray, sizes: np.ndarray, leaders:
     return entries[some], names[fit.argmax(1)[some]]
 
 
+def _without_repeated_pages(members: DataFrame) -> DataFrame:
+    """Members (page, n, entry) of one page for each set of entries.
+
+    Near copies share most of their rare shingles, so the same entries meet on many pages.
+    """
+    inside = [F.count(F.lit(1)), F.min("entry"), F.max("entry"), F.bit_xor(F.xxhash64("entry"))]
+    pages = members.groupBy("page").agg(F.struct(*[c.alias(f"c{i}") for i, c in enumerate(inside)]).alias("inside"))
+    one = pages.groupBy("inside").agg(F.min("page").alias("page"))
+    return cut_lineage(members.join(cut_lineage(one.select("page")), "page"))
+
+
 def _blocks(members: DataFrame, points: DataFrame) -> DataFrame:
     """Entries (page, own, n, entry, component) of each page in blocks of bounded size, by entry.
 
@@ -202,6 +215,26 @@ def packed_point(s: np.ndarray) -> bytes:
     return counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
 
 
+def _each_once(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """The pairs a task finds, mostly once each: similar documents meet on many pages."""
+    pairs, n = [np.zeros((0, 2), np.int64)], 0
+
+    def distinct() -> pd.DataFrame:
+        return pd.DataFrame(np.concatenate(pairs), columns=["a", "b"]).drop_duplicates()
+
+    for a, b in found:
+        if len(a):
+            pairs.append(np.column_stack([np.minimum(a, b), np.maximum(a, b)]))
+            n += len(a)
+        if n >= HELD_PAIRS:
+            once = distinct()
+            if 2 * len(once) > HELD_PAIRS:
+                yield once
+                once = once[:0]
+            pairs, n = [once.to_numpy()], len(once)
+    yield distinct()
+
+
 def _led(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Each entry with a leader of its page. Leaders are the smallest entries of the page, or
     of one block if it has several, so that the pages of a group mostly agree on them."""
@@ -214,14 +247,10 @@ def _led(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
 
     def compare(frames):
         for f in frames:
-            found = [
-                follow(e, _matrix(p), s, (le, _matrix(lp), ls), percent)
-                for e, s, p, le, ls, lp in zip(*(f[c] for c in f))
-            ]
-            if found:
-                yield pd.DataFrame({side: np.concatenate(v) for side, v in zip("ab", zip(*found))})
+            for e, s, p, le, ls, lp in zip(*(f[c] for c in f)):
+                yield follow(e, _matrix(p), s, (le, _matrix(lp), ls), percent)
 
-    return small.unionByName(large).mapInPandas(compare, "a long, b long")
+    return small.unionByName(large).mapInPandas(lambda frames: _each_once(compare(frames)), "a long, b long")
 
 
 def _joined(blocks: DataFrame, percent: int) -> DataFrame:
@@ -239,9 +268,9 @@ def _joined(blocks: DataFrame, percent: int) -> DataFrame:
             for e, c, s, p, e_b, c_b, s_b, p_b in zip(*(f[c] for c in f)):
                 i, j = close_points(Tree(_matrix(p), s), Tree(_matrix(p_b), s_b), percent)
                 apart = c[i] != c_b[j]
-                yield pd.DataFrame({"a": e[i[apart]], "b": e_b[j[apart]]})
+                yield e[i[apart]], e_b[j[apart]]
 
-    return both.mapInPandas(compare, "a long, b long")
+    return both.mapInPandas(lambda frames: _each_once(compare(frames)), "a long, b long")
 
 
 def _verified(pairs: DataFrame, entries: DataFrame, words: int, percent: int) -> DataFrame:
@@ -301,7 +330,7 @@ def _grouped(d: DataFrame, words: int, percent: int) -> DataFrame:
 
     on_page = sets.select("entry", F.explode("pages").alias("page"))
     shared = on_page.groupBy("page").agg(F.min("entry").alias("first"), F.max("entry").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last")
-    members = cut_lineage(on_page.join(cut_lineage(shared.select("page", "n")), "page").distinct())
+    members = _without_repeated_pages(cut_lineage(on_page.join(cut_lineage(shared.select("page", "n")), "page").distinct()))
     wanted = members.select("entry").distinct().join(holders, "entry")
     texts = d.join(cut_lineage(wanted), "doc_id").select("entry", "text")
     entries = cut_lineage(

@@ -105,3 +105,28 @@ def test_large_pages_are_split_into_blocks(spark, monkeypatch):
         docs.append((i, " ".join(words[: 60 - i % 7])))
     got = group_near_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=repr) == by_hand(docs, 4, 85)
+
+
+def test_near_copies_on_many_pages_are_compared_once(spark, monkeypatch):
+    asked, verified = [], near_copies._verified
+
+    def counted(pairs, *rest):
+        asked.append((pairs.count(), pairs.distinct().count()))
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_copies, "_verified", counted)
+    docs = []
+    for i in range(24):  # alike in 80 of 100 words, so no two are linked
+        docs.append((i, " ".join([f"w{k}" for k in range(80)] + [f"n{i}x{k}" for k in range(14)])))
+    docs += [(100 + i, " ".join(f"v{k}" for k in range(i, 90 + i))) for i in range(12)]
+    got = group_near_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=repr) == by_hand(docs, 4, 85)
+    assert asked[0][1] and all(rows <= 2 * distinct for rows, distinct in asked)
+
+
+def test_pairs_are_told_once(monkeypatch):
+    monkeypatch.setattr(near_copies, "HELD_PAIRS", 16)
+    found = [(np.array([i % 3, 5]), np.array([7, i % 3])) for i in range(40)] + [(np.arange(20), np.arange(20) + 1)]
+    told = [tuple(p) for f in near_copies._each_once(iter(found)) for p in f.to_numpy()]
+    assert set(told) == {(min(p), max(p)) for a, b in found for p in zip(a.tolist(), b.tolist())}
+    assert len(told) <= 26
